@@ -29,10 +29,12 @@ def enrich_with_zones(
 ) -> DataFrame:
     """Attach pickup and dropoff borough and zone names.
 
-    Two left joins on the zone id: every trip is kept exactly once (the
-    lookup's id is unique) and an id missing from the lookup gives NULL names.
+    Two left joins on the zone id: every trip is kept exactly once and an id
+    missing from the lookup gives NULL names.  The lookup is reduced to one
+    row per id first, which guarantees the trip count never changes and lets
+    Catalyst drop a join entirely when no name of that role is used later.
     """
-    small = bounded_broadcast(zones, broadcast_max_rows)
+    small = bounded_broadcast(zones.dropDuplicates(["location_id"]), broadcast_max_rows)
     out = trips
     for role in ("pickup", "dropoff"):
         side = zone_role(small, role)

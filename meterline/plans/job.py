@@ -19,7 +19,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.operators.reports import daily_summary, driver_patterns, hourly_stats, zone_revenue
 from meterline.operators.trips import derive_trips
@@ -64,20 +65,31 @@ def run_batch_job(
     root = output_root.rstrip("/")
     enriched = enriched_from_sources(spark, current, legacy, zones_path)
     trips_location = f"{root}/{TRIPS_TABLE}"
+    counts: dict[str, int] = {}
+
+    def write_counted(name: str, df: DataFrame, partitioned: bool = False) -> None:
+        # The row count is observed while the table is written: no second scan.
+        seen = Observation(name)
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if partitioned:
+            write_partitioned(observed, f"{root}/{name}", fmt=fmt)
+        else:
+            write_table(observed, f"{root}/{name}", fmt=fmt)
+        counts[name] = seen.get["rows"]
+
     if reuse == "cache":
         enriched.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_partitioned(enriched, trips_location, fmt=fmt)
+            write_counted(TRIPS_TABLE, enriched, partitioned=True)
             for name, report in REPORTS.items():
-                write_table(report(enriched), f"{root}/{name}", fmt=fmt)
+                write_counted(name, report(enriched))
         finally:
             enriched.unpersist()
     else:
-        write_partitioned(enriched, trips_location, fmt=fmt)
+        write_counted(TRIPS_TABLE, enriched, partitioned=True)
         written = read_table(spark, trips_location, ENRICHED_SCHEMA, fmt=fmt)
         for name, report in REPORTS.items():
-            write_table(report(written), f"{root}/{name}", fmt=fmt)
-    counts = [
-        (name, spark.read.format(fmt).load(f"{root}/{name}").count()) for name in TABLE_NAMES
-    ]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+            write_counted(name, report(written))
+    return spark.createDataFrame(
+        [(name, counts[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
+    )

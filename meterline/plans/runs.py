@@ -18,10 +18,20 @@ from meterline.operators import anomalies, approx, breakdowns, quality, reports,
 from meterline.operators.trips import add_time_features, add_trip_metrics, clean_trips, derive_trips
 from meterline.operators.zones import enrich_with_zones, join_pickup_zone
 from meterline.plans.job import run_batch_job
-from meterline.schema import ENRICHED_SCHEMA
+from meterline.schema import ENRICHED_SCHEMA, FEED_SCHEMA
 from meterline.session import fresh_location, table_path
 from meterline.sources.sinks import read_table, write_partitioned, write_table
-from meterline.sources.trips import read_layout, read_zones, scan_trip_files, LEGACY_LAYOUT, CURRENT_LAYOUT
+from meterline.sources.trips import (
+    CURRENT_LAYOUT,
+    LEGACY_LAYOUT,
+    exact_glob,
+    read_feed,
+    read_feed_stream,
+    read_layout,
+    read_zones,
+    scan_trip_files,
+)
+from meterline.streaming import feed, feed_stats
 
 log = logging.getLogger(__name__)
 
@@ -303,3 +313,72 @@ def run_out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ambiguous_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ambiguous_zone_names(zones(spark, data_dir))
+
+
+# --- Live feed -------------------------------------------------------------------------
+
+def run_feed_dedup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stream the feed through the message deduplicator into a table and
+    read the table back."""
+    location = location or fresh_location(spark, "feed_dedup")
+    feed.start_feed_dedup(spark, exact_glob(table_path(data_dir, FEED)), location).awaitTermination()
+    return feed.read_deduped(spark, location)
+
+
+def _ingest(spark: SparkSession, data_dir: str, root: str | None) -> str:
+    root = root or fresh_location(spark, "feed")
+    query = feed.start_feed_ingest(spark, exact_glob(table_path(data_dir, FEED)), zones(spark, data_dir), root)
+    query.awaitTermination()
+    return root
+
+
+def run_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the feed into the trips table and read the table back."""
+    return feed.read_ingested_trips(spark, _ingest(spark, data_dir, root))
+
+
+def run_feed_late_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the feed and read back the late-record table."""
+    return feed.read_late_messages(spark, _ingest(spark, data_dir, root))
+
+
+def _rollup(spark, source: DataFrame, rollup, name: str, keys: list[str], location: str | None) -> DataFrame:
+    location = location or fresh_location(spark, name)
+    out = rollup(source)
+    feed_stats.start_rollup(out, f"{location}/table", f"{location}/_checkpoint").awaitTermination()
+    return feed_stats.read_rollup(spark, f"{location}/table", keys, out.columns)
+
+
+def _ingested_stream(spark: SparkSession, root: str) -> DataFrame:
+    return spark.readStream.schema(feed.INGESTED_TABLE_SCHEMA).parquet(feed.FeedLocations(root).trips)
+
+
+def run_feed_hourly_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Ingest the feed, then roll the ingested trips up per pickup hour as a
+    second stream over the trips table."""
+    root = _ingest(spark, data_dir, None)
+    return _rollup(spark, _ingested_stream(spark, root), feed_stats.feed_hourly_stats,
+                   "feed_hourly_stats", ["window_start"], location)
+
+
+def run_feed_zone_demand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    root = _ingest(spark, data_dir, None)
+    return _rollup(spark, _ingested_stream(spark, root), feed_stats.feed_zone_demand,
+                   "feed_zone_demand", ["window_start", "pickup_location_id"], location)
+
+
+def run_feed_arrival_latency(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, exact_glob(table_path(data_dir, FEED)))
+    return _rollup(spark, stream, feed_stats.feed_arrival_latency,
+                   "feed_arrival_latency", ["arrival_hour"], location)
+
+
+def run_feed_vendor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor feed sessions over every message received so far.
+
+    Run as a batch over the feed: a streaming session window can only emit a
+    session once the watermark has passed its end, so the trailing session of
+    each vendor would stay open in a replay.  ``feed_vendor_sessions`` also
+    runs on a stream (append mode with a watermark) for live use.
+    """
+    return feed_stats.feed_vendor_sessions(read_feed(spark, table_path(data_dir, FEED)))

@@ -153,10 +153,20 @@ def read_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return to_canonical(raw, FEED_SCHEMA)
 
 
+def exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``.  The streaming file source lists a
+    folder or a glob; a single file is given as a one-name glob."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    if not name or any(ch in name for ch in "*?[{"):
+        return path
+    return f"{head}/[{name[0]}]{name[1:]}"
+
+
 def read_feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Feed messages as a stream over a folder (or glob) of Parquet files."""
+    """Feed messages as a stream over a folder or glob of Parquet files, read
+    in file order (``maxFilesPerTrigger`` bounds each micro-batch)."""
     reader = spark.readStream.schema(FEED_LAYOUT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -2,7 +2,7 @@
 -- ({trips_table}) and taxi_zones, written for DuckDB.  Each query file
 -- selects from these CTEs.
 {prefix}trips AS (
-  SELECT
+  SELECT {passthrough}
     CAST(VendorID AS BIGINT) AS vendor_id,
     CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_ts,
     CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_ts,

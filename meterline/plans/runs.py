@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterline.operators import anomalies, approx, breakdowns, quality, reports, rollups, timeseries
 from meterline.operators.trips import add_time_features, add_trip_metrics, clean_trips, derive_trips
 from meterline.operators.zones import enrich_with_zones, join_pickup_zone
+from meterline.plans import maintenance
 from meterline.plans.job import run_batch_job
 from meterline.schema import ENRICHED_SCHEMA, FEED_SCHEMA
 from meterline.session import fresh_location, table_path
@@ -382,3 +383,34 @@ def run_feed_vendor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     runs on a stream (append mode with a watermark) for live use.
     """
     return feed_stats.feed_vendor_sessions(read_feed(spark, table_path(data_dir, FEED)))
+
+
+# --- Maintained tables -------------------------------------------------------------------
+
+# Months the current trip files cover.
+LOAD_MONTHS = [(2023, m) for m in range(1, 7)]
+
+
+def run_incremental_month_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load enriched trips month by month into a date-partitioned table and
+    read the table back."""
+    location = location or fresh_location(spark, "trips_by_month")
+    maintenance.load_months(enriched_trips(spark, data_dir), location, LOAD_MONTHS)
+    return maintenance.read_loaded_trips(spark, location)
+
+
+def feed_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First copies of the feed messages that pass every rule, enriched (batch)."""
+    messages = feed.first_copies(read_feed(spark, table_path(data_dir, FEED)))
+    kept, _ = feed.route_feed_trips(messages, zones(spark, data_dir))
+    return kept
+
+
+def run_daily_summary_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the daily summary of the trip files, merge the feed trips into
+    it, and read the merged table back."""
+    root = root or fresh_location(spark, "daily_summary_merge")
+    base = enriched_trips(spark, data_dir)
+    maintenance.build_daily_summary(base, root)
+    maintenance.merge_feed_trips(base, feed_trips_enriched(spark, data_dir), root)
+    return maintenance.read_daily_summary(spark, root)

@@ -14,7 +14,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import anomalies, approx, breakdowns, quality, reports, rollups, timeseries
+from meterline.operators import (
+    anomalies,
+    approx,
+    breakdowns,
+    graph,
+    models,
+    predictions,
+    quality,
+    reports,
+    rollups,
+    timeseries,
+)
 from meterline.operators.trips import add_time_features, add_trip_metrics, clean_trips, derive_trips
 from meterline.operators.zones import enrich_with_zones, join_pickup_zone
 from meterline.plans import maintenance
@@ -414,3 +425,39 @@ def run_daily_summary_merge(spark: SparkSession, data_dir: str, root: str | None
     maintenance.build_daily_summary(base, root)
     maintenance.merge_feed_trips(base, feed_trips_enriched(spark, data_dir), root)
     return maintenance.read_daily_summary(spark, root)
+
+
+# --- Zone graphs ----------------------------------------------------------------------------
+
+def run_zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(enriched_trips(spark, data_dir))
+
+
+def run_route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.route_components(enriched_trips(spark, data_dir))
+
+
+# --- Models ------------------------------------------------------------------------------------
+
+def run_fare_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_linear_fit(enriched_trips(spark, data_dir))
+
+
+def run_fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.fare_prediction(enriched_trips(spark, data_dir))
+
+
+def run_tip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.tip_prediction(enriched_trips(spark, data_dir))
+
+
+def run_trip_duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.trip_duration_prediction(enriched_trips(spark, data_dir))
+
+
+def run_hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.hourly_demand_forecast(enriched_trips(spark, data_dir))
+
+
+def run_zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.zone_demand_clusters(enriched_trips(spark, data_dir))

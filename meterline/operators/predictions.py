@@ -14,9 +14,11 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ HELD_OUT_FRACTION = 0.2
 # Zone ids above this are folded into one category by the encoders.
 MAX_ZONE_ID = 300
 HISTORY_DAYS = 7
+# Candidate L2 strengths for the tipping model.
+TIP_REGULARISATION = [0.01, 0.1, 1.0]
 CLUSTERS = 4
 CLUSTER_SEED = 11
 HOURS = list(range(24))
@@ -94,8 +98,16 @@ def tip_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
         outputCol="raw_features",
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    model_spec = Pipeline(
-        stages=[_encoder(cats), assembler, scaler, LogisticRegression(regParam=0.01, maxIter=50)]
+    logistic = LogisticRegression(maxIter=50)
+    # The regularisation strength is chosen on a validation part of the
+    # training trips by held-out log-loss, so weak features are not overfit.
+    model_spec = TrainValidationSplit(
+        estimator=Pipeline(stages=[_encoder(cats), assembler, scaler, logistic]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(logistic.regParam, TIP_REGULARISATION).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
+        trainRatio=0.8,
+        seed=seed,
+        parallelism=len(TIP_REGULARISATION),
     )
     train, test = _split(data, seed)
     model = model_spec.fit(train)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -43,6 +44,30 @@ def _split(df: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
+def _fit(spec, train: DataFrame):
+    """Fit on the training trips, kept in memory (spilling to disk) only
+    while the estimator makes its passes over them."""
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return spec.fit(train)
+    finally:
+        train.unpersist()
+
+
+# Columns the models read; projecting to them first keeps the cached
+# training data and the deterministic split small.
+MODEL_COLUMNS = TRIP_KEYS + [
+    "trip_distance",
+    "trip_duration_min",
+    "fare_amount",
+    "tip_amount",
+    "payment_type",
+    "is_weekend",
+    "pickup_hour",
+    "pickup_day_of_week",
+]
+
+
 def _zone_index(col: str) -> F.Column:
     """Zone id as a category index (ids outside 0..MAX_ZONE_ID share one)."""
     z = F.col(col)
@@ -69,7 +94,7 @@ def _encoder(inputs: list[str]) -> OneHotEncoder:
 def fare_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Linear fare model on distance, duration, pickup and dropoff zone, hour
     and weekday; predictions for the held-out trips."""
-    data = _with_categories(df).withColumn("label", F.col("fare_amount"))
+    data = _with_categories(df.select(*MODEL_COLUMNS)).withColumn("label", F.col("fare_amount"))
     cats = ["_pu", "_do", "_hour", "_dow"]
     assembler = VectorAssembler(
         inputCols=["trip_distance", "trip_duration_min", "is_weekend"] + [f"{c}_vec" for c in cats],
@@ -77,7 +102,7 @@ def fare_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     )
     model_spec = Pipeline(stages=[_encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
     train, test = _split(data, seed)
-    model = model_spec.fit(train)
+    model = _fit(model_spec, train)
     return model.transform(test).select(
         *TRIP_KEYS, "trip_distance", "trip_duration_min", "fare_amount", F.col("prediction").alias("predicted_fare")
     )
@@ -87,7 +112,7 @@ def tip_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Logistic model of whether a card-paid trip is tipped, from fare,
     distance, duration, zones, hour and weekday; held-out predictions with
     the tip probability."""
-    card = df.where(F.col("payment_type") == 1)
+    card = df.select(*MODEL_COLUMNS).where(F.col("payment_type") == 1)
     data = _with_categories(card).withColumn(
         "label", F.when(F.col("tip_amount") > 0, 1.0).otherwise(0.0)
     )
@@ -110,7 +135,7 @@ def tip_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
         parallelism=len(TIP_REGULARISATION),
     )
     train, test = _split(data, seed)
-    model = model_spec.fit(train)
+    model = _fit(model_spec, train)
     return model.transform(test).select(
         *TRIP_KEYS,
         "fare_amount",
@@ -123,12 +148,12 @@ def tip_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 def trip_duration_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Linear model of trip duration from pickup and dropoff zone, pickup hour
     and weekday (no distance); held-out predictions in minutes."""
-    data = _with_categories(df).withColumn("label", F.col("trip_duration_min"))
+    data = _with_categories(df.select(*MODEL_COLUMNS)).withColumn("label", F.col("trip_duration_min"))
     cats = ["_pu", "_do", "_hour", "_dow"]
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features")
     model_spec = Pipeline(stages=[_encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
     train, test = _split(data, seed)
-    model = model_spec.fit(train)
+    model = _fit(model_spec, train)
     return model.transform(test).select(
         *TRIP_KEYS, "trip_duration_min", F.col("prediction").alias("predicted_duration_min")
     )

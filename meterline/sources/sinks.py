@@ -36,16 +36,31 @@ def write_table(
         writer.save(location)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows regrouped by the partition columns before a partitioned write.
+
+    The ``rebalance`` hint shuffles rows so each partition value is written by
+    few tasks (few, large files per folder instead of one file per input task
+    and value), and adaptive execution splits any value holding a large share
+    of the rows over several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_partitioned(
-    df: DataFrame, location: str, partition_by: Sequence[str] = ("pickup_date",), fmt: str = "parquet"
+    df: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = ("pickup_date",),
+    fmt: str = "parquet",
+    rebalance: bool = True,
 ) -> None:
     """Overwrite a table partitioned by ``partition_by``, one folder per value.
 
-    No shuffle is added: Spark sorts each task's rows by the partition value
-    and writes one file at a time, so a date holding a large share of the
-    trips is spread over many tasks instead of landing in one.
+    With ``rebalance`` off no shuffle is added: each task writes a file for
+    every value it holds, which suits inputs already laid out by that value.
     """
-    write_table(df, location, fmt=fmt, mode="overwrite", partition_by=partition_by)
+    out = rebalanced(df, partition_by) if rebalance else df
+    write_table(out, location, fmt=fmt, mode="overwrite", partition_by=partition_by)
 
 
 def replace_partitions(
@@ -56,7 +71,8 @@ def replace_partitions(
     Repeating the write with the same rows leaves the same table.
     """
     (
-        df.write.format(fmt)
+        rebalanced(df, partition_by)
+        .write.format(fmt)
         .mode("overwrite")
         .partitionBy(*partition_by)
         .option("partitionOverwriteMode", "dynamic")

@@ -12,7 +12,9 @@ from support import sf_dir
 
 @pytest.fixture(scope="module")
 def enriched(spark):
-    return runs.enriched_trips(spark, sf_dir("sf0.01")).cache()
+    df = runs.enriched_trips(spark, sf_dir("sf0.01")).cache()
+    yield df
+    df.unpersist()
 
 
 def test_fare_quantiles_within_rank_bound(spark, enriched):

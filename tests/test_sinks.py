@@ -45,15 +45,17 @@ def test_batch_job_is_repeatable_in_both_modes(spark):
     root = tempfile.mkdtemp(prefix="job-")
     first = {r.table_name: r.row_count for r in runs.run_batch_job_tables(spark, data, output_root=root).collect()}
     again = {r.table_name: r.row_count for r in runs.run_batch_job_tables(spark, data, output_root=root).collect()}
+    persisted_before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     cached = {
         r.table_name: r.row_count
         for r in runs.run_batch_job_tables(spark, data, output_root=tempfile.mkdtemp(prefix="job-cache-"), reuse="cache").collect()
     }
+    # The cached intermediate is released when the job ends.
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) == persisted_before
     assert set(first) == set(TABLE_NAMES)
     assert first == again == cached
     assert first["trips_cleaned"] == spark.read.parquet(os.path.join(root, "trips_cleaned")).count()
     assert any(d.startswith("pickup_date=") for d in os.listdir(os.path.join(root, "trips_cleaned")))
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().isEmpty()
 
 
 def test_quarantine_and_valid_rows_cover_the_input(spark):

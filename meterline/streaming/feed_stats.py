@@ -22,7 +22,10 @@ from meterline.streaming.feed import BATCH_COLUMN, LATE_AFTER, seconds_between
 DELAY_ACCURACY = 10_000
 DELAY_PERCENTILES = ((0.50, "p50_delay"), (0.95, "p95_delay"), (0.99, "p99_delay"))
 # Silence that ends a vendor's feed session.
-SESSION_GAP = "10 minutes"
+SESSION_GAP_SECONDS = 10 * 60
+# Arrival-time slices in which sessions are first formed in parallel.
+SESSION_BUCKET_SECONDS = 60 * 60
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _on_time(window_end: str):
@@ -83,18 +86,62 @@ def feed_arrival_latency(messages: DataFrame, accuracy: int = DELAY_ACCURACY) ->
     )
 
 
-def feed_vendor_sessions(messages: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions of each vendor's messages: a silence of ``gap`` or more starts
-    a new session; a session ends ``gap`` after its last message.
+def feed_vendor_sessions(
+    messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = SESSION_BUCKET_SECONDS
+) -> DataFrame:
+    """Sessions of each vendor's messages: a silence of ``gap_seconds`` or
+    more starts a new session; a session ends that long after its last message.
 
-    Spark merges sessions partially inside each task before the shuffle, so
-    a vendor sending most of the messages is not sorted in one task.
+    On a batch the work is split so that no vendor is sorted in one task:
+    sessions are first formed inside each (vendor, ``bucket`` of arrival
+    time), in parallel; then the session pieces, a few per bucket, are joined
+    across bucket edges where the silence between them is shorter than the
+    gap.  On a stream Spark's session window is used (append mode with a
+    watermark), which emits a session once the watermark passes its end.
     """
+    if messages.isStreaming:
+        return _streaming_sessions(messages, f"{gap_seconds} seconds")
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    bucket_us = F.lit(bucket_seconds * 1_000_000)
+    timed = messages.select(
+        "vendor_id", F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, received_at)").alias("_us")
+    ).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
+
+    def numbered(df, keys, at, prev_end):
+        order = Window.partitionBy(*keys).orderBy(at)
+        starts = F.when(
+            F.lag(prev_end).over(order).isNull() | (F.col(at) - F.lag(prev_end).over(order) >= gap_us), 1
+        ).otherwise(0)
+        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn("_starts", starts).withColumn("_sid", F.sum("_starts").over(running))
+
+    pieces = (
+        numbered(timed, ["vendor_id", "_bucket"], "_us", "_us")
+        .groupBy("vendor_id", "_bucket", "_sid")
+        .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count("*").alias("_n"))
+    )
+    sessions = (
+        numbered(pieces, ["vendor_id"], "_first", "_last")
+        .groupBy("vendor_id", "_sid")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("message_count"))
+    )
+    return sessions.select(
+        "vendor_id",
+        _from_micros(F.col("_first")).alias("session_start"),
+        _from_micros(F.col("_last") + gap_us).alias("session_end"),
+        "message_count",
+    )
+
+
+def _from_micros(us):
+    """Wall-clock timestamp ``us`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", us, F.expr(_EPOCH_NTZ))
+
+
+def _streaming_sessions(messages: DataFrame, gap: str) -> DataFrame:
     # Session windows need an instant (a streaming watermark does too); the
     # wall-clock times are read as UTC instants and converted back.
-    timed = messages.withColumn("_at", ntz_to_instant("received_at"))
-    if timed.isStreaming:
-        timed = timed.withWatermark("_at", gap)
+    timed = messages.withColumn("_at", ntz_to_instant("received_at")).withWatermark("_at", gap)
     return (
         timed.groupBy("vendor_id", F.session_window("_at", gap).alias("s"))
         .agg(F.count("*").alias("message_count"))

@@ -117,3 +117,11 @@ def test_sessions_split_on_ten_minute_silences(spark):
         ("2023-07-01 00:00:00", "2023-07-01 00:29:59", 3),
         ("2023-07-01 00:30:00", "2023-07-01 00:40:00", 1),
     ]
+
+
+def test_sessions_do_not_depend_on_bucket_size(spark):
+    messages = read_feed(spark, os.path.join(sf_dir("odd"), "trip_feed.parquet"))
+    hourly = rows(feed_stats.feed_vendor_sessions(messages))
+    fine = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=60))
+    coarse = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=7 * 24 * 3600))
+    assert hourly == fine == coarse

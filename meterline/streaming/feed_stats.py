@@ -100,7 +100,7 @@ def feed_vendor_sessions(
     watermark), which emits a session once the watermark passes its end.
     """
     if messages.isStreaming:
-        return _streaming_sessions(messages, f"{gap_seconds} seconds")
+        return _streaming_sessions(messages, gap_seconds)
     gap_us = F.lit(gap_seconds * 1_000_000)
     bucket_us = F.lit(bucket_seconds * 1_000_000)
     timed = messages.select(
@@ -138,17 +138,22 @@ def _from_micros(us):
     return F.timestamp_add("MICROSECOND", us, F.expr(_EPOCH_NTZ))
 
 
-def _streaming_sessions(messages: DataFrame, gap: str) -> DataFrame:
+def _streaming_sessions(messages: DataFrame, gap_seconds: int) -> DataFrame:
     # Session windows need an instant (a streaming watermark does too); the
-    # wall-clock times are read as UTC instants and converted back.
-    timed = messages.withColumn("_at", ntz_to_instant("received_at")).withWatermark("_at", gap)
+    # wall-clock times are read as UTC instants and converted back.  Spark
+    # joins sessions that merely touch, so the window gap is one microsecond
+    # short of the silence that splits sessions, and the end is restored.
+    gap_us = gap_seconds * 1_000_000 - 1
+    timed = messages.withColumn("_at", ntz_to_instant("received_at")).withWatermark(
+        "_at", f"{gap_seconds} seconds"
+    )
     return (
-        timed.groupBy("vendor_id", F.session_window("_at", gap).alias("s"))
+        timed.groupBy("vendor_id", F.session_window("_at", f"{gap_us} microseconds").alias("s"))
         .agg(F.count("*").alias("message_count"))
         .select(
             "vendor_id",
             instant_to_ntz("s.start").alias("session_start"),
-            instant_to_ntz("s.end").alias("session_end"),
+            F.timestamp_add("MICROSECOND", F.lit(1), instant_to_ntz("s.end")).alias("session_end"),
             "message_count",
         )
     )

@@ -113,8 +113,10 @@ def test_sessions_split_on_ten_minute_silences(spark):
     )
     got = [(str(r.session_start), str(r.session_end), r.message_count)
            for r in feed_stats.feed_vendor_sessions(df).orderBy("session_start").collect()]
+    # 9:59 joins the session; exactly 10:00 and 10:01 of silence start new ones
     assert got == [
-        ("2023-07-01 00:00:00", "2023-07-01 00:29:59", 3),
+        ("2023-07-01 00:00:00", "2023-07-01 00:19:59", 2),
+        ("2023-07-01 00:19:59", "2023-07-01 00:29:59", 1),
         ("2023-07-01 00:30:00", "2023-07-01 00:40:00", 1),
     ]
 
@@ -125,3 +127,23 @@ def test_sessions_do_not_depend_on_bucket_size(spark):
     fine = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=60))
     coarse = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=7 * 24 * 3600))
     assert hourly == fine == coarse
+
+
+def test_streaming_sessions_match_batch(spark, feed_chunks):
+    loc = tempfile.mkdtemp(prefix="sessions-")
+    stream = read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1)
+    query = (
+        feed_stats.feed_vendor_sessions(stream)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{loc}/c")
+        .trigger(availableNow=True)
+        .start(f"{loc}/t")
+    )
+    query.awaitTermination()
+    streamed = rows(spark.read.parquet(f"{loc}/t"))
+    batch = rows(feed_stats.feed_vendor_sessions(read_feed(spark, chunk_glob(feed_chunks))))
+    # Append mode emits a session once the watermark passes its end, so the
+    # last open session of each vendor is still pending; all others agree.
+    vendors = read_feed(spark, chunk_glob(feed_chunks)).select("vendor_id").distinct().count()
+    assert not (streamed - batch)
+    assert len(batch - streamed) <= vendors

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions import built_once
 from meterline.functions.rules import duration_seconds
 
 # Day parts by pickup hour, bounds inclusive; every other hour is "night".
@@ -30,6 +31,7 @@ def weekend_flag(ts: Column) -> Column:
     return F.when(F.dayofweek(ts).isin(1, 7), F.lit(1)).otherwise(F.lit(0))
 
 
+@built_once
 def time_feature_columns(ts: str = "pickup_ts") -> dict[str, Column]:
     t = F.col(ts)
     return {
@@ -52,6 +54,7 @@ def duration_minutes() -> Column:
     return duration_seconds() / 60
 
 
+@built_once
 def metric_columns() -> dict[str, Column]:
     """Trip metrics, each defined from input columns so they can be computed
     in one projection.  Nothing is rounded."""

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions import built_once
+
 # Columns a trip must carry (non-NULL, and not NaN where numeric).
 REQUIRED_COLUMNS = (
     "pickup_ts",
@@ -82,6 +84,7 @@ class Rule:
     passes: Column
 
 
+@built_once
 def cleaning_rules() -> list[Rule]:
     """The record-level rules, in the order a failure is reported."""
     return [
@@ -93,6 +96,7 @@ def cleaning_rules() -> list[Rule]:
     ]
 
 
+@built_once
 def cap_rules() -> list[Rule]:
     """Plausibility caps on derived metrics, after the cleaning rules."""
     return [

@@ -19,8 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.reports import daily_summary, driver_patterns, hourly_stats, zone_revenue
 from meterline.operators.trips import derive_trips
@@ -68,14 +67,13 @@ def run_batch_job(
     counts: dict[str, int] = {}
 
     def write_counted(name: str, df: DataFrame, partitioned: bool = False) -> None:
-        # The row count is observed while the table is written: no second scan.
-        seen = Observation(name)
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        location = f"{root}/{name}"
         if partitioned:
-            write_partitioned(observed, f"{root}/{name}", fmt=fmt)
+            write_partitioned(df, location, fmt=fmt)
         else:
-            write_table(observed, f"{root}/{name}", fmt=fmt)
-        counts[name] = seen.get["rows"]
+            write_table(df, location, fmt=fmt)
+        # Counting a written Parquet table reads only the file footers.
+        counts[name] = spark.read.format(fmt).load(location).count()
 
     if reuse == "cache":
         enriched.persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,8 +84,9 @@ def run_batch_job(
         finally:
             enriched.unpersist()
     else:
-        write_counted(TRIPS_TABLE, enriched, partitioned=True)
+        write_partitioned(enriched, trips_location, fmt=fmt)
         written = read_table(spark, trips_location, ENRICHED_SCHEMA, fmt=fmt)
+        counts[TRIPS_TABLE] = written.count()
         for name, report in REPORTS.items():
             write_counted(name, report(written))
     return spark.createDataFrame(

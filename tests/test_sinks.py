@@ -66,3 +66,11 @@ def test_quarantine_and_valid_rows_cover_the_input(spark):
     raw = runs.current_trips(spark, data)
     assert quarantined.count() + valid.count() == raw.count()
     assert rows(valid.drop("reason")) == rows(runs.run_trip_metrics(spark, data).select(*raw.columns))
+
+
+def test_models_still_train_after_the_job(spark):
+    from meterline.operators import predictions
+
+    data = sf_dir("sf0.001")
+    runs.run_batch_job_tables(spark, data, output_root=tempfile.mkdtemp(prefix="job-then-model-"))
+    assert predictions.tip_prediction(runs.enriched_trips(spark, data)).count() > 0

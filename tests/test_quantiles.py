@@ -30,13 +30,14 @@ def make_rows(seed=3):
 
 
 @pytest.mark.parametrize("q", [0.5, 0.1, 0.9, 1.0])
-@pytest.mark.parametrize("accuracy", [10_000, 20])
-def test_matches_brute_force(spark, q, accuracy):
+@pytest.mark.parametrize("accuracy,max_ranked", [(10_000, 200_000), (20, 200_000), (10_000, 50), (20, 7)])
+def test_matches_brute_force(spark, q, accuracy, max_ranked):
+    # small max_ranked forces the histogram refinement, down to one-value bins
     rows = make_rows()
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     got = {
         r.g: (r.n, r.quantile)
-        for r in exact_group_quantile(df, ["g"], "v", q, accuracy=accuracy).collect()
+        for r in exact_group_quantile(df, ["g"], "v", q, accuracy=accuracy, max_ranked=max_ranked, bins=16).collect()
     }
     assert got == brute(rows, q)
 

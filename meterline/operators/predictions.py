@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.timeseries import PERIOD_END, PERIOD_START, _as_date
+from meterline.session import cut_lineage
 
 SPLIT_SEED = 20230701
 HELD_OUT_FRACTION = 0.2
@@ -225,7 +226,9 @@ def zone_demand_profiles(df: DataFrame) -> DataFrame:
 def zone_demand_clusters(df: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
     """K-means clusters of pickup zones by their normalised 24-hour demand
     profile, with each zone's busiest hour and distance to its centre."""
-    profiles = zone_demand_profiles(df).withColumn("features", array_to_vector("profile"))
+    # One row per zone: materialised once so fitting and assigning clusters
+    # do not each recompute the profiles from the trips.
+    profiles = cut_lineage(zone_demand_profiles(df)).withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     return model.transform(profiles).select(
         "pickup_location_id",

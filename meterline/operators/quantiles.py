@@ -5,10 +5,12 @@ an exact percentile aggregate) fails when one group holds a large share of
 the data.  Instead the wanted rank is narrowed down by passes that only
 count:
 
-1. A mergeable quantile sketch (``percentile_approx``, partial aggregation in
-   every map task) gives each group a value bracket [lo, hi] that should hold
-   the rank; one pass counts the values below and inside it.  A group whose
-   bracket misses the rank (sketch error) starts from its whole range.
+1. One pass finds each group's size and range.  Groups of at most
+   ``max_ranked`` values are ranked whole (step 3).  For larger groups a
+   mergeable quantile sketch (``percentile_approx``, partial aggregation in
+   every map task) gives a value bracket [lo, hi] that should hold the rank,
+   and a pass counts the values below and inside it.  A group whose bracket
+   misses the rank (sketch error) starts from its whole range.
 2. While a bracket still holds more than ``max_ranked`` values, it is cut
    into equal-width bins; a count per (group, bin) -- again combined map-side
    -- shows which bin holds the rank, and that bin becomes the bracket.  A bin
@@ -77,22 +79,15 @@ def exact_group_quantile(
     margin = 3.0 / accuracy
     q_lo, q_hi = max(0.0, q - margin), min(1.0, q + margin)
 
-    # Pass 1: size, target rank, sketch bracket and range of every group.
+    # Pass 1: size, target rank and range of every group.
     stats = cut_lineage(
         vals.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_n"),
-            F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("_b"),
-            F.min("_v").alias("_min"),
-            F.max("_v").alias("_max"),
-        )
+        .agg(F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
         .where(F.col("_n") >= min_count)
         .select(
             *[F.col(k).alias(c) for k, c in zip(keys, kcols)],
             "_n",
             F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q))).cast("bigint").alias("_rank"),
-            F.col("_b")[0].alias("_lo"),
-            F.col("_b")[1].alias("_hi"),
             "_min",
             "_max",
         )
@@ -102,23 +97,41 @@ def exact_group_quantile(
         small = bounded_broadcast(brackets)
         return vals.join(small, _key_match(vals, small, keys, "_k_"), "inner")
 
-    # Pass 2: values below and inside the sketch bracket.
-    counted = with_bracket(stats).groupBy(*kcols).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
+    # Groups small enough to rank whole start from their full range.
+    whole = F.col("_n") <= max_ranked
+    brackets = stats.where(whole).select(
+        *kcols, "_n", "_rank",
+        F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
+        F.lit(0).cast("bigint").alias("_below"), F.col("_n").alias("_inside"),
     )
-    hit = (F.col("_below") < F.col("_rank")) & (F.col("_rank") <= F.col("_below") + F.col("_inside"))
-    brackets = cut_lineage(
-        _join_keys(stats, counted, kcols).select(
-            *kcols,
-            "_n",
-            "_rank",
-            F.when(hit, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-            F.when(hit, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-            F.when(hit, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-            F.when(hit, F.col("_inside")).otherwise(F.col("_n")).alias("_inside"),
+    large = stats.where(~whole)
+    if not large.isEmpty():
+        # Pass 2 (large groups only): a sketch bracket around the rank, then
+        # the values below and inside it.
+        sketched = cut_lineage(
+            with_bracket(large)
+            .groupBy(*kcols, "_n", "_rank", "_min", "_max")
+            .agg(F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("_b"))
+            .select(*kcols, "_n", "_rank", "_min", "_max",
+                    F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
         )
-    )
+        counted = with_bracket(sketched).groupBy(*kcols).agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+            F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
+        )
+        hit = (F.col("_below") < F.col("_rank")) & (F.col("_rank") <= F.col("_below") + F.col("_inside"))
+        brackets = brackets.unionByName(
+            _join_keys(sketched, counted, kcols).select(
+                *kcols,
+                "_n",
+                "_rank",
+                F.when(hit, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
+                F.when(hit, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
+                F.when(hit, F.col("_below")).otherwise(F.lit(0)).cast("bigint").alias("_below"),
+                F.when(hit, F.col("_inside")).otherwise(F.col("_n")).alias("_inside"),
+            )
+        )
+    brackets = cut_lineage(brackets)
 
     # Passes 3..: narrow brackets that are still too large.
     for _ in range(MAX_REFINE_PASSES):

@@ -92,3 +92,27 @@ def run_batch_job(
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Command line: ``python -m meterline.plans.job --current ... --zones ... --output ...``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Clean, enrich and report trip records.")
+    parser.add_argument("--current", nargs="*", default=[], help="trip files of the current layout (globs allowed)")
+    parser.add_argument("--legacy", nargs="*", default=[], help="trip files of the older layout")
+    parser.add_argument("--zones", required=True, help="zone lookup (Parquet)")
+    parser.add_argument("--output", required=True, help="folder for the five tables")
+    parser.add_argument("--format", default="parquet", help="output format")
+    parser.add_argument("--reuse", choices=("table", "cache"), default="table")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("meterline-trip-job").getOrCreate()
+    counts = run_batch_job(
+        spark, args.current, args.legacy, args.zones, args.output, fmt=args.format, reuse=args.reuse
+    )
+    for row in counts.collect():
+        print(f"{row.table_name}\t{row.row_count}")
+
+
+if __name__ == "__main__":
+    main()

@@ -74,3 +74,25 @@ def test_models_still_train_after_the_job(spark):
     data = sf_dir("sf0.001")
     runs.run_batch_job_tables(spark, data, output_root=tempfile.mkdtemp(prefix="job-then-model-"))
     assert predictions.tip_prediction(runs.enriched_trips(spark, data)).count() > 0
+
+
+def test_overwrite_in_another_format(spark):
+    loc = tempfile.mkdtemp(prefix="sink-orc-")
+    data = sf_dir("sf0.001")
+    got = runs.run_sink_overwrite(spark, data, location=loc, fmt="orc")
+    assert rows(got) == rows(runs.run_hourly_stats(spark, data))
+
+
+def test_job_command_line(spark, capsys):
+    from meterline.plans import job
+
+    data = sf_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="job-cli-")
+    job.main([
+        "--current", os.path.join(data, "taxi_trips.parquet"),
+        "--legacy", os.path.join(data, "taxi_trips_legacy.parquet"),
+        "--zones", os.path.join(data, "taxi_zones.parquet"),
+        "--output", out,
+    ])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == set(TABLE_NAMES)

@@ -72,11 +72,20 @@ def scan_trip_files(
     spark: SparkSession,
     current: str | Sequence[str] = (),
     legacy: str | Sequence[str] = (),
+    verify: bool = True,
 ) -> DataFrame:
     """One canonical trip table over files of both layouts.
 
-    Every input row appears once; nothing is filtered or deduplicated.
+    Every input row appears once; nothing is filtered or deduplicated.  With
+    ``verify`` the files' footers are checked against each layout's
+    declaration first (a mismatch raises) and the columns that are cast from
+    their stored type are logged.
     """
+    if verify:
+        given = {name: files for name, files in (("current", current), ("legacy", legacy)) if _as_list(files)}
+        for row in layout_type_report(spark, given).collect():
+            log.info("%s layout: %s stored as %s, read as %s", row.layout, row.column_name,
+                     row.stored_type, row.declared_type)
     parts = []
     if _as_list(current):
         parts.append(read_layout(spark, current, CURRENT_LAYOUT))

@@ -72,3 +72,11 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert eastern == utc
+
+
+def test_files_of_the_wrong_layout_are_refused(spark):
+    import pytest
+
+    cur = os.path.join(sf_dir("sf0.001"), "taxi_trips.parquet")
+    with pytest.raises(ValueError, match="layout declares"):
+        scan_trip_files(spark, legacy=cur)

@@ -83,9 +83,8 @@ def scan_trip_files(
     """
     if verify:
         given = {name: files for name, files in (("current", current), ("legacy", legacy)) if _as_list(files)}
-        for row in layout_type_report(spark, given).collect():
-            log.info("%s layout: %s stored as %s, read as %s", row.layout, row.column_name,
-                     row.stored_type, row.declared_type)
+        for layout_name, column, stored_type, declared in layout_type_rows(spark, given):
+            log.info("%s layout: %s stored as %s, read as %s", layout_name, column, stored_type, declared)
     parts = []
     if _as_list(current):
         parts.append(read_layout(spark, current, CURRENT_LAYOUT))
@@ -103,6 +102,16 @@ def layout_type_report(spark: SparkSession, paths: dict[str, str | Sequence[str]
     """Per layout, the columns whose stored type differs from the declared
     canonical type.  ``paths`` maps a layout name ("current", "legacy") to its
     files; the footers are checked against the layout's declaration."""
+    return spark.createDataFrame(
+        layout_type_rows(spark, paths),
+        "layout string, column_name string, stored_type string, declared_type string",
+    )
+
+
+def layout_type_rows(
+    spark: SparkSession, paths: dict[str, str | Sequence[str]]
+) -> list[tuple[str, str, str, str]]:
+    """``layout_type_report`` as plain rows (file metadata only, no job)."""
     rows = []
     for layout_name, files in paths.items():
         layout = LAYOUTS[layout_name]
@@ -117,9 +126,7 @@ def layout_type_report(spark: SparkSession, paths: dict[str, str | Sequence[str]
                 )
         for name, stored_type, declared in layout_casts(layout):
             rows.append((layout_name, name, stored_type, declared))
-    return spark.createDataFrame(
-        rows, "layout string, column_name string, stored_type string, declared_type string"
-    )
+    return rows
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

@@ -58,6 +58,8 @@ def reference_sql(name: str) -> str:
     body = _read(name).strip()
     ctes = [_chain("")]
     ctes += [_chain(p) for p in ("legacy_", "job_", "feed_") if p in body]
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[15:]
     if body[:5].upper() == "WITH ":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body

@@ -26,11 +26,11 @@ from meterline.operators import (
     rollups,
     timeseries,
 )
-from meterline.operators.trips import add_time_features, add_trip_metrics, clean_trips, derive_trips
+from meterline.operators.trips import add_time_features, clean_trips, derive_trips
 from meterline.operators.zones import enrich_with_zones, join_pickup_zone
 from meterline.plans import maintenance
 from meterline.plans.job import run_batch_job
-from meterline.schema import ENRICHED_SCHEMA, FEED_SCHEMA
+from meterline.schema import ENRICHED_SCHEMA
 from meterline.session import fresh_location, table_path
 from meterline.sources.sinks import read_table, write_partitioned, write_table
 from meterline.sources.trips import (

@@ -159,3 +159,23 @@ def test_whole_second_truncation(spark):
     d = dt.datetime(2023, 1, 15, 8, 30, 1, 100000)
     row = add_trip_metrics(trips(spark, {"pickup_ts": p, "dropoff_ts": d}), apply_caps=False).first()
     assert row.trip_duration_min == pytest.approx(1 / 60)
+
+
+@pytest.mark.parametrize(
+    "override,reason",
+    [
+        ({}, None),
+        ({"fare_amount": None, "trip_distance": 0.0}, "missing_field"),
+        ({"trip_distance": 0.0, "fare_amount": -1.0}, "distance_range"),
+        ({"fare_amount": 1000.0, "passenger_count": 0}, "fare_range"),
+        ({"passenger_count": None, "dropoff_ts": BASE["pickup_ts"]}, "passenger_range"),
+        ({"dropoff_ts": BASE["pickup_ts"]}, "non_positive_duration"),
+        ({"trip_distance": 50.0}, "speed_cap"),
+        ({"dropoff_ts": dt.datetime(2023, 1, 15, 13, 30)}, "duration_cap"),
+    ],
+)
+def test_first_broken_rule_is_reported(spark, override, reason):
+    from meterline.operators.quality import quarantine_invalid_trips
+
+    got = [r.reason for r in quarantine_invalid_trips(trips(spark, override)).collect()]
+    assert got == ([] if reason is None else [reason])

@@ -21,7 +21,7 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-9
 MAX_ITERATIONS = 500
 # Iterations between lineage cuts and convergence checks.
-CHECK_EVERY = 10
+CHECK_EVERY = 5
 # Trips (both directions together) that make two zones linked.
 MIN_LINK_TRIPS = 50
 

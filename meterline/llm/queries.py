@@ -16,7 +16,9 @@ from meterline.llm.decontamination import contamination
 from meterline.llm.mixing import mix
 from meterline.llm.quality_model import KEEP_SCORE, quality_scores
 from meterline.llm.quality_rules import apply_quality_rules
+from meterline.llm.secret_scan import scan_secrets
 from meterline.llm.simhash import near_duplicates
+from meterline.llm.substrings import remove_repeated_passages
 from meterline.llm.token_store import read_tokens, write_tokens
 from meterline.session import fresh_location
 
@@ -57,3 +59,11 @@ def run_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scores.select("doc_id", "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_secrets(read_table(spark, data_dir, "documents"))

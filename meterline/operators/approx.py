@@ -60,16 +60,20 @@ def approx_top_routes(df: DataFrame, top: int = TOP_ROUTES) -> DataFrame:
     ).limit(top)
 
 
-def sampled_borough_fare(
-    df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
-) -> DataFrame:
-    """Trips and mean fare per pickup borough estimated from a Bernoulli
-    sample (each row kept independently with probability ``fraction``)."""
-    return (
-        df.sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy("pickup_borough")
-        .agg(
-            F.round(F.count("*") / F.lit(fraction)).cast("bigint").alias("est_trips"),
-            F.avg("fare_amount").alias("est_avg_fare"),
-        )
+def sample_scan(raw: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Rows of a file scan, each kept independently with probability ``fraction``.
+
+    The choice depends on the seed, the file and the row's place in it alone, so
+    that the same seed gives the same rows however the files are split.
+    """
+    steps = 1 << 40
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(steps))
+    return raw.where(draw < F.lit(int(fraction * steps)))
+
+
+def borough_fare_estimates(sampled: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Trips and mean fare per pickup borough, estimated from a sample of trips."""
+    return sampled.groupBy("pickup_borough").agg(
+        F.round(F.count("*") / F.lit(fraction)).cast("bigint").alias("est_trips"),
+        F.avg("fare_amount").alias("est_avg_fare"),
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from meterline.session import bounded_broadcast, cut_lineage
 
 DAMPING = 0.85
-# Stop when the ranks change by less than this in total (L1); the remaining
-# error is then below 6e-9, far inside 1e-4 of the smallest possible rank.
-PAGERANK_TOLERANCE = 1e-9
+# Stop when the ranks change in total (L1) by less than this share of the
+# smallest possible rank, however many zones there are.
+PAGERANK_TOLERANCE = 1e-6
 MAX_ITERATIONS = 500
 # Iterations between lineage cuts and convergence checks.
 CHECK_EVERY = 5
@@ -87,8 +87,10 @@ def pagerank(
                 .first()[0]
             )
             checked = x
-            if delta < tol:
+            if delta < tol * (1.0 - damping) / n:
                 break
+    else:
+        raise RuntimeError(f"the ranks still change after {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("id").alias("location_id"), (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -124,4 +126,6 @@ def route_components(trips: DataFrame, min_trips: int = MIN_LINK_TRIPS, max_iter
         labels = new.select("id", "label")
         if new.where("changed").isEmpty():
             break
+    else:
+        raise RuntimeError(f"the components still change after {max_iter} steps")
     return labels.select(F.col("id").alias("location_id"), F.col("label").alias("component_id"))

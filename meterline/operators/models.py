@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.session import bounded_broadcast
-
 # Fits whose normal equations are this close to singular are not unique.
 SINGULAR_TOLERANCE = 1e-12
 MIN_FIT_TRIPS = 3
@@ -34,23 +32,16 @@ def fare_linear_fit(df: DataFrame) -> DataFrame:
         F.col("trip_distance").alias("x1"),
         F.col("trip_duration_min").alias("x2"),
     )
-    means = keyed.groupBy("pickup_borough").agg(
-        F.count("*").alias("n"), F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2")
-    )
-    centred = keyed.join(bounded_broadcast(means), "pickup_borough").select(
-        "pickup_borough",
-        "n", "my", "m1", "m2",
-        (F.col("y") - F.col("my")).alias("dy"),
-        (F.col("x1") - F.col("m1")).alias("d1"),
-        (F.col("x2") - F.col("m2")).alias("d2"),
-    )
-    sums = centred.groupBy("pickup_borough", "n", "my", "m1", "m2").agg(
-        F.sum(F.col("d1") * F.col("d1")).alias("s11"),
-        F.sum(F.col("d2") * F.col("d2")).alias("s22"),
-        F.sum(F.col("d1") * F.col("d2")).alias("s12"),
-        F.sum(F.col("d1") * F.col("dy")).alias("s1y"),
-        F.sum(F.col("d2") * F.col("dy")).alias("s2y"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+    # Moments about the means come from one pass that merges partial results.
+    spread = lambda a, b: (F.count("*") * (F.var_pop(a) if a == b else F.covar_pop(a, b)))
+    sums = keyed.groupBy("pickup_borough").agg(
+        F.count("*").alias("n"), F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
+        spread("x1", "x1").alias("s11"),
+        spread("x2", "x2").alias("s22"),
+        spread("x1", "x2").alias("s12"),
+        spread("x1", "y").alias("s1y"),
+        spread("x2", "y").alias("s2y"),
+        spread("y", "y").alias("syy"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     scale = F.col("s11") * F.col("s22")

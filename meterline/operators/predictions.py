@@ -16,20 +16,18 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.timeseries import PERIOD_END, PERIOD_START, _as_date
+from meterline.operators.timeseries import _as_date
 from meterline.session import cut_lineage
 
 SPLIT_SEED = 20230701
 HELD_OUT_FRACTION = 0.2
-# Zone ids above this are folded into one category by the encoders.
-MAX_ZONE_ID = 300
 HISTORY_DAYS = 7
 # Candidate L2 strengths for the tipping model.
 TIP_REGULARISATION = [0.01, 0.1, 1.0]
@@ -69,17 +67,15 @@ MODEL_COLUMNS = TRIP_KEYS + [
 ]
 
 
-def _zone_index(col: str) -> F.Column:
-    """Zone id as a category index (ids outside 0..MAX_ZONE_ID share one)."""
-    z = F.col(col)
-    return F.when((z >= 0) & (z < MAX_ZONE_ID), z).otherwise(F.lit(MAX_ZONE_ID)).cast("double")
+def _zone_indexer() -> StringIndexer:
+    """Every zone id of the training trips as a category of its own; ids that
+    only held-out trips have share one more."""
+    return StringIndexer(inputCols=["pickup_location_id", "dropoff_location_id"], outputCols=["_pu", "_do"], handleInvalid="keep")
 
 
 def _with_categories(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "_pu": _zone_index("pickup_location_id"),
-            "_do": _zone_index("dropoff_location_id"),
             "_hour": F.col("pickup_hour").cast("double"),
             "_dow": (F.col("pickup_day_of_week") - 1).cast("double"),
         }
@@ -101,7 +97,7 @@ def fare_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
         inputCols=["trip_distance", "trip_duration_min", "is_weekend"] + [f"{c}_vec" for c in cats],
         outputCol="features",
     )
-    model_spec = Pipeline(stages=[_encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
+    model_spec = Pipeline(stages=[_zone_indexer(), _encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
     train, test = _split(data, seed)
     model = _fit(model_spec, train)
     return model.transform(test).select(
@@ -128,7 +124,7 @@ def tip_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     # The regularisation strength is chosen on a validation part of the
     # training trips by held-out log-loss, so weak features are not overfit.
     model_spec = TrainValidationSplit(
-        estimator=Pipeline(stages=[_encoder(cats), assembler, scaler, logistic]),
+        estimator=Pipeline(stages=[_zone_indexer(), _encoder(cats), assembler, scaler, logistic]),
         estimatorParamMaps=ParamGridBuilder().addGrid(logistic.regParam, TIP_REGULARISATION).build(),
         evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
         trainRatio=0.8,
@@ -152,7 +148,7 @@ def trip_duration_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame
     data = _with_categories(df.select(*MODEL_COLUMNS)).withColumn("label", F.col("trip_duration_min"))
     cats = ["_pu", "_do", "_hour", "_dow"]
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features")
-    model_spec = Pipeline(stages=[_encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
+    model_spec = Pipeline(stages=[_zone_indexer(), _encoder(cats), assembler, LinearRegression(regParam=0.01, maxIter=50)])
     train, test = _split(data, seed)
     model = _fit(model_spec, train)
     return model.transform(test).select(
@@ -160,54 +156,52 @@ def trip_duration_prediction(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame
     )
 
 
+def covered_period(daily: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last date of ``pickup_date, n`` rows with at least half the
+    median day's trips, so that a few stray records don't stretch the period."""
+    usual = daily.agg(F.median("n")).first()[0]
+    if usual is None:
+        return None
+    return tuple(daily.where(F.col("n") >= usual / 2).agg(F.min("pickup_date"), F.max("pickup_date")).first())
+
+
 def hourly_demand_forecast(
     df: DataFrame,
-    period_start: str | dt.date = PERIOD_START,
-    period_end: str | dt.date = PERIOD_END,
+    period_start: str | dt.date | None = None,
+    period_end: str | dt.date | None = None,
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Next-day pickups per borough and hour, forecast as the mean of the
+    """Next-day pickups of every borough and hour, forecast as the mean of the
     same hour over the ``history_days`` preceding days (days without trips
     count as zero), for every date from ``period_start + history_days`` to
-    the day after ``period_end``; with the actual count where known.
+    the day after ``period_end``.
 
-    Each (borough, date, hour) count is sent forward to the dates it helps
-    forecast, so no calendar grid or window over trips is needed.
+    The period is that of the trips unless given.  ``actual_trips`` is NULL for
+    the day after it, which is not known yet.
     """
-    start, end = _as_date(period_start), _as_date(period_end)
-    counts = (
-        df.where(F.col("pickup_date").between(F.lit(start), F.lit(end)))
-        .groupBy("pickup_borough", "pickup_date", "pickup_hour")
-        .agg(F.count("*").alias("n"))
-    )
-    first_forecast = start + dt.timedelta(days=history_days)
-    last_forecast = end + dt.timedelta(days=1)
-    forecasts = (
-        counts.withColumn(
-            "forecast_date",
-            F.explode(F.sequence(F.date_add("pickup_date", 1), F.date_add("pickup_date", history_days))),
-        )
-        .where(F.col("forecast_date").between(F.lit(first_forecast), F.lit(last_forecast)))
-        .groupBy("pickup_borough", "forecast_date", "pickup_hour")
-        .agg((F.sum("n") / F.lit(float(history_days))).alias("forecast_trips"))
-    )
-    actual = counts.select(
-        "pickup_borough", F.col("pickup_date").alias("forecast_date"), "pickup_hour", F.col("n").alias("actual_trips")
+    hourly = cut_lineage(df.groupBy("pickup_borough", "pickup_date", "pickup_hour").agg(F.count("*").alias("n")))
+    found = covered_period(hourly.groupBy("pickup_date").agg(F.sum("n").alias("n"))) or (dt.date(1970, 1, 2), dt.date(1970, 1, 1))
+    start = _as_date(period_start) if period_start else found[0]
+    end = _as_date(period_end) if period_end else found[1]
+    counts = hourly.where(F.col("pickup_date").between(F.lit(start), F.lit(end)))
+    first, last = start + dt.timedelta(days=history_days), end + dt.timedelta(days=1)
+    dates = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array().cast("array<date>")
+    # A zero for every borough, date and hour; each count joins the dates it
+    # helps to forecast and its own.
+    every = (
+        counts.select("pickup_borough").distinct()
+        .withColumn("forecast_date", F.explode(dates))
+        .select("pickup_borough", "forecast_date", F.explode(F.array(*map(F.lit, HOURS))).alias("pickup_hour"), F.lit(0).alias("past"), F.lit(0).alias("own"))
     )
-    return forecasts.join(
-        actual,
-        [
-            forecasts["pickup_borough"].eqNullSafe(actual["pickup_borough"]),
-            forecasts["forecast_date"] == actual["forecast_date"],
-            forecasts["pickup_hour"] == actual["pickup_hour"],
-        ],
-        "left",
+    ahead = counts.select(
+        "pickup_borough", F.posexplode(F.sequence("pickup_date", F.date_add("pickup_date", history_days))).alias("k", "forecast_date"), "pickup_hour", "n"
     ).select(
-        forecasts["pickup_borough"],
-        forecasts["forecast_date"],
-        forecasts["pickup_hour"],
-        "forecast_trips",
-        F.coalesce("actual_trips", F.lit(0)).cast("bigint").alias("actual_trips"),
+        "pickup_borough", "forecast_date", "pickup_hour",
+        F.when(F.col("k") > 0, F.col("n")).otherwise(0).alias("past"), F.when(F.col("k") == 0, F.col("n")).otherwise(0).alias("own"),
+    ).where(F.col("forecast_date").between(F.lit(first), F.lit(last)))
+    return every.union(ahead).groupBy("pickup_borough", "forecast_date", "pickup_hour").agg(
+        (F.sum("past") / F.lit(float(history_days))).alias("forecast_trips"),
+        F.when(F.col("forecast_date") <= F.lit(end), F.sum("own")).cast("bigint").alias("actual_trips"),
     )
 
 

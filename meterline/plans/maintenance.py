@@ -48,7 +48,9 @@ def completed_months(spark: SparkSession, location: str) -> set[str]:
     """Months recorded as loaded at ``location`` ("YYYY-MM")."""
     try:
         log = spark.read.parquet(f"{location}/{LOAD_LOG}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {r.month for r in log.select("month").distinct().collect()}
 
@@ -57,8 +59,9 @@ def load_month(enriched: DataFrame, location: str, year: int, month: int) -> Non
     """Replace the date partitions of one pickup month with its trips, then
     record the month as loaded.  Filtering on the raw pickup time lets the
     scan skip row groups of other months."""
-    start, end = month_bounds(year, month)
-    rows = enriched.where((F.col("pickup_ts") >= F.lit(start)) & (F.col("pickup_ts") < F.lit(end)))
+    # Dates, not Python times: those would pass through the session's time zone.
+    start, end = (F.lit(bound.date()).cast("timestamp_ntz") for bound in month_bounds(year, month))
+    rows = enriched.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
     replace_partitions(rows, location, ["pickup_date"])
     spark = enriched.sparkSession
     key = f"{year:04d}-{month:02d}"
@@ -123,8 +126,10 @@ def read_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _read_or_empty(spark: SparkSession, location: str, like: DataFrame) -> DataFrame:
     try:
-        return spark.read.parquet(location).select(*like.columns)
-    except AnalysisException:
+        return spark.read.schema(like.schema).parquet(location).select(*like.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], like.schema)
 
 

@@ -42,6 +42,7 @@ from meterline.sources.trips import (
     read_layout,
     read_zones,
     scan_trip_files,
+    to_canonical,
 )
 from meterline.streaming import feed, feed_stats
 
@@ -261,15 +262,11 @@ def run_approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sampled_borough_fare(
     spark: SparkSession, data_dir: str, seed: int = approx.SAMPLE_SEED
 ) -> DataFrame:
-    """Sample the derived trips, then attach zones: the sample keeps each trip
-    independently, and only the sampled hundredth is joined."""
-    derived = derive_trips(current_trips(spark, data_dir))
-    sampled = derived.sample(withReplacement=False, fraction=approx.SAMPLE_FRACTION, seed=seed)
-    enriched = enrich_with_zones(sampled, zones(spark, data_dir))
-    return enriched.groupBy("pickup_borough").agg(
-        F.round(F.count("*") / F.lit(approx.SAMPLE_FRACTION)).cast("bigint").alias("est_trips"),
-        F.avg("fare_amount").alias("est_avg_fare"),
-    )
+    """Sample the trips at the scan, so that only the sampled hundredth is
+    derived and joined."""
+    raw = spark.read.schema(CURRENT_LAYOUT).parquet(table_path(data_dir, TRIPS))
+    sampled = derive_trips(to_canonical(approx.sample_scan(raw, seed=seed)))
+    return approx.borough_fare_estimates(enrich_with_zones(sampled, zones(spark, data_dir)))
 
 
 # --- Data quality ---------------------------------------------------------------------
@@ -294,7 +291,8 @@ def run_quarantine_invalid_trips(
         "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     )
     write_table(routed, location, partition_by=["outcome"])
-    quarantined = spark.read.parquet(f"{location}/outcome=quarantine")
+    # Read from the top with its schema: without any failing trip there is no quarantine folder.
+    quarantined = read_table(spark, location, routed.schema).where("outcome = 'quarantine'").drop("outcome")
     log.info("quarantined %d trips at %s", quarantined.count(), location)
     return quarantined
 
@@ -358,7 +356,7 @@ def _rollup(spark, source: DataFrame, rollup, name: str, keys: list[str], locati
     location = location or fresh_location(spark, name)
     out = rollup(source)
     feed_stats.start_rollup(out, f"{location}/table", f"{location}/_checkpoint").awaitTermination()
-    return feed_stats.read_rollup(spark, f"{location}/table", keys, out.columns)
+    return feed_stats.read_rollup(spark, f"{location}/table", keys, out.schema)
 
 
 def _ingested_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Table sinks: whole-table overwrite, date-partitioned tables and
 partition-level replacement.
 
-Writes go through Spark's file commit protocol, so a failed job leaves the
-previous table in place and a repeated write replaces it.  The format is a
+A repeated write replaces the table.  A whole-table overwrite removes the old
+files before it writes the new ones: if it fails, the table is incomplete
+until the write is repeated.  Readers that must always find a complete table
+need a new location for each write.  The format is a
 parameter (Parquet by default); other connectors take their options through
 ``options`` (for example ``fmt="bigquery"`` with ``table`` and
 ``temporaryGcsBucket`` when that connector is on the classpath).

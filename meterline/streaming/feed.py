@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterline.functions.features import metric_columns, time_feature_columns
 from meterline.functions.rules import cap_rules, cleaning_rules, first_failure
@@ -194,8 +194,13 @@ def start_feed_dedup(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _read_batches(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A table written batch by batch; its schema is declared, as it may have no rows yet."""
+    return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+
+
 def read_deduped(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/messages").select(*FEED_SCHEMA.fieldNames())
+    return _read_batches(spark, f"{location}/messages", FEED_SCHEMA)
 
 
 def read_ingested_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -204,8 +209,10 @@ def read_ingested_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_late_messages(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(FeedLocations(root).late).select(*LATE_COLUMNS)
+    schema = StructType([*FEED_SCHEMA.fields, StructField("lateness_seconds", DoubleType())])
+    return _read_batches(spark, FeedLocations(root).late, schema)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(FeedLocations(root).quarantine).drop(BATCH_COLUMN)
+    schema = StructType([*FEED_SCHEMA.fields, StructField("reason", StringType())])
+    return _read_batches(spark, FeedLocations(root).quarantine, schema)

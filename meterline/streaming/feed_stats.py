@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline.functions.features import instant_to_ntz, ntz_to_instant
 from meterline.streaming.feed import BATCH_COLUMN, LATE_AFTER, seconds_between
@@ -181,12 +182,12 @@ def start_rollup(stream: DataFrame, location: str, checkpoint: str, available_no
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_rollup(spark: SparkSession, location: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_rollup(spark: SparkSession, location: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The current rollup: for each key, the row of the latest micro-batch."""
-    rows = spark.read.parquet(location)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(location)
     latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     return (
         rows.withColumn("_r", F.row_number().over(latest))
         .where(F.col("_r") == 1)
-        .select(*columns)
+        .select(*schema.fieldNames())
     )

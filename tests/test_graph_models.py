@@ -141,7 +141,11 @@ def test_forecast_matches_trailing_mean(enriched):
     got["pickup_borough"] = got.pickup_borough.fillna("<unknown zone>")
     pdf = enriched.select("pickup_borough", "pickup_date", "pickup_hour").toPandas()
     pdf["pickup_borough"] = pdf.pickup_borough.fillna("<unknown zone>")
-    pdf = pdf[(pdf.pickup_date >= dt.date(2023, 1, 1)) & (pdf.pickup_date <= dt.date(2023, 6, 30))]
+    daily = pdf.groupby("pickup_date").size()
+    busy = daily[daily >= daily.median() / 2].index
+    pdf = pdf[(pdf.pickup_date >= min(busy)) & (pdf.pickup_date <= max(busy))]
+    days = (max(busy) - min(busy)).days + 2 - 7
+    assert len(got) == pdf.pickup_borough.nunique() * days * 24
     counts = pdf.groupby(["pickup_borough", "pickup_date", "pickup_hour"], dropna=False).size()
     sample = got.sample(200, random_state=1) if len(got) > 200 else got
     for r in sample.itertuples():
@@ -150,7 +154,10 @@ def test_forecast_matches_trailing_mean(enriched):
             for k in range(1, 8)
         )
         assert r.forecast_trips == pytest.approx(hist / 7)
-        assert r.actual_trips == counts.get((r.pickup_borough, r.forecast_date, r.pickup_hour), 0)
+        if r.forecast_date > max(busy):
+            assert np.isnan(r.actual_trips)
+        else:
+            assert r.actual_trips == counts.get((r.pickup_borough, r.forecast_date, r.pickup_hour), 0)
 
 
 def test_clusters_assign_nearest_centre(enriched):

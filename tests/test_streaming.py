@@ -89,7 +89,7 @@ def test_rollup_counts_do_not_depend_on_batches(spark, feed_chunks):
     loc = tempfile.mkdtemp(prefix="rollup-")
     out = feed_stats.feed_arrival_latency(read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1))
     feed_stats.start_rollup(out, f"{loc}/t", f"{loc}/c").awaitTermination()
-    got = feed_stats.read_rollup(spark, f"{loc}/t", ["arrival_hour"], out.columns)
+    got = feed_stats.read_rollup(spark, f"{loc}/t", ["arrival_hour"], out.schema)
     assert rows(got.select("arrival_hour", "message_count")) == want
 
 
@@ -101,7 +101,7 @@ def test_hourly_stats_stream_equals_batch(spark, feed_chunks):
     loc = tempfile.mkdtemp(prefix="hourly-")
     out = feed_stats.feed_hourly_stats(trips_stream)
     feed_stats.start_rollup(out, f"{loc}/t", f"{loc}/c").awaitTermination()
-    got = feed_stats.read_rollup(spark, f"{loc}/t", ["window_start"], out.columns)
+    got = feed_stats.read_rollup(spark, f"{loc}/t", ["window_start"], out.schema)
     assert rows(got) == rows(feed_stats.feed_hourly_stats(feed.read_ingested_trips(spark, root)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.corpus import read_table
 from meterline.llm.decontamination import contamination
+from meterline.llm.fuzzy_lines import deduplicate_lines
 from meterline.llm.mixing import mix
 from meterline.llm.quality_model import KEEP_SCORE, quality_scores
 from meterline.llm.quality_rules import apply_quality_rules
@@ -67,3 +68,7 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def run_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deduplicate_lines(read_table(spark, data_dir, "documents"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from meterline.llm.corpus import rekeyed
 from meterline.session import cut_lineage
 
+LINKS_PER_TASK = 1_000_000
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """``node, low``: each node's smallest neighbour, or itself if smaller."""
@@ -23,7 +25,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     return (
         both.join(_lowest(both), F.col("a") == F.col("node"))
         .where(F.col("b") > F.col("a"))
@@ -54,7 +56,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     print_of = [F.count("*"), F.bit_xor(F.xxhash64("a", "b"))]
     seen = tuple(edges.agg(*print_of).first())
     while seen[0]:
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        # Few links fit one task, which then needs no shuffle.
+        tasks = -(-seen[0] // LINKS_PER_TASK)
+        edges = cut_lineage(_small_star(_large_star(edges.coalesce(tasks)).coalesce(tasks)).coalesce(tasks))
         now = tuple(edges.agg(*print_of).first())
         if now == seen:
             break

@@ -20,6 +20,8 @@ from meterline.llm.corpus import document_key, rekeyed, stored
 SHINGLE_CHARS = 16
 SIGNATURE, BAND = 5, 3
 MIN_PERCENT = 80
+# Shingle hashes compared in one task.
+HASHES_PER_TASK = 4_000_000
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -28,43 +30,57 @@ def shingle_hashes(line: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 
-def _bands(hashes: str) -> Column:
+def _signature(line: Column) -> Column:
+    """The smallest shingle hashes of a line."""
+    return F.slice(shingle_hashes(line), 1, SIGNATURE)
+
+
+def _bands(signature: str) -> Column:
     """Bands of a signature; a line with fewer hashes has one band of them all."""
-    every = [F.xxhash64(*(F.get(hashes, k) for k in c)) for c in combinations(range(SIGNATURE), BAND)]
-    return F.when(F.size(hashes) >= SIGNATURE, F.array(*every)).otherwise(F.array(F.xxhash64(hashes)))
+    every = [F.xxhash64(*(F.get(signature, k) for k in c)) for c in combinations(range(SIGNATURE), BAND)]
+    return F.when(F.size(signature) >= SIGNATURE, F.array(*every)).otherwise(F.array(F.xxhash64(signature)))
 
 
-def near_lines(lines: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Links ``a, b`` between distinct lines (``line_key, line``) whose shingle sets
-    have a Jaccard similarity of at least ``min_percent`` percent."""
-    crowded = lambda rows: rows.groupBy("band").agg(F.min("line_key").alias("pivot"), F.max("line_key").alias("last")).where("pivot < last").select(
-        rekeyed(F.col("band")).alias("b"), "pivot"
-    )
-    hashed = lines.select("line_key", shingle_hashes(F.col("line")).alias("hashes"))
-    rows = stored(hashed.select("line_key", F.explode(_bands("hashes")).alias("band")).distinct(), "bands")
-    rows = stored(rows.join(crowded(rows), F.col("band") == F.col("b")).select("line_key", "band"), "shared_bands")
-    shared = rows.select(rekeyed(F.col("line_key")).alias("k")).distinct()
-    sets = stored(
-        lines.join(shared, F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"]).select("line_key", shingle_hashes(F.col("line")).alias("hashes")), "shingles"
-    )
-    links, used = None, SIGNATURE
-    while not rows.isEmpty():
-        pairs = rows.join(crowded(rows), F.col("band") == F.col("b")).where("line_key != pivot").select("line_key", "pivot", "band")
-        both = pairs.select("line_key", "pivot").distinct().join(sets, "line_key").join(
-            sets.select(F.col("line_key").alias("p"), F.col("hashes").alias("others")), F.col("pivot") == F.col("p")
+def _in_shared_bands(rows: DataFrame) -> DataFrame:
+    """The rows ``line_key, band`` whose band has another line, with its smallest line as ``pivot``."""
+    shared = rows.groupBy("band").agg(F.min("line_key").alias("pivot"), F.max("line_key").alias("last")).where("pivot < last")
+    return rows.join(shared.select(rekeyed(F.col("band")).alias("b"), "pivot"), F.col("band") == F.col("b")).select("line_key", "pivot", "band")
+
+
+def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Links ``a, b`` between lines whose shingle sets have a Jaccard similarity
+    of at least ``min_percent`` percent.
+
+    ``signed`` has each distinct line once (``line_key, signature``); ``lines``
+    gives the texts (``line_key, line``), repeated or not.
+    """
+    bands = signed.select("line_key", F.explode(_bands("signature")).alias("band"))
+    shared = stored(_in_shared_bands(bands).groupBy("line_key").agg(F.collect_set("band").alias("bands")), "shared_bands")
+    texts = lines.join(shared.select(F.col("line_key").alias("k")), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
+    live = stored(texts.select(F.col("line_key").alias("k"), shingle_hashes(F.col("line")).alias("hashes")).join(shared, F.col("k") == F.col("line_key")).drop("k"), "shingles")
+    links, used = signed.select(F.col("line_key").alias("a"), F.col("line_key").alias("b")).limit(0), SIGNATURE
+    while left := live.agg(F.sum(F.size("hashes"))).first()[0]:
+        # The rounds shrink quickly; the last ones fit one task and need no shuffle.
+        live = live.coalesce(-(-left // HASHES_PER_TASK))
+        pairs = _in_shared_bands(live.select("line_key", F.explode("bands").alias("band"))).where("line_key != pivot")
+        both = (
+            pairs.groupBy("line_key", "pivot").agg(F.collect_set("band").alias("bands"))
+            .join(live.select(F.col("line_key").alias("k"), "hashes"), F.col("line_key") == F.col("k"))
+            .join(live.select(F.col("line_key").alias("p"), F.col("hashes").alias("others")), F.col("pivot") == F.col("p"))
         )
         common = F.size(F.array_intersect("hashes", "others"))
         near = 100 * common >= min_percent * (F.size("hashes") + F.size("others") - common)
-        judged = stored(both.select(F.col("line_key").alias("a"), F.col("pivot").alias("b"), near.alias("near"), F.get("hashes", F.lit(used)).alias("next")), "compared_lines")
-        found = judged.where("near").select("a", "b")
-        links = found if links is None else links.union(found)
         # The next hash narrows the band; a line without one has shown all it has.
-        rows = stored(
-            pairs.join(judged.where("not near and next is not null"), (F.col("line_key") == F.col("a")) & (F.col("pivot") == F.col("b")))
-            .select("line_key", F.xxhash64("band", "next").alias("band")), "narrower_bands",
+        following = F.get("hashes", F.lit(used))
+        judged = stored(both.select(F.col("line_key").alias("a"), F.col("pivot").alias("b"), near.alias("near"), following.alias("next"), "bands"), "compared_lines")
+        links = links.union(judged.where("near").select("a", "b"))
+        narrower = judged.where("not near and next is not null").select("a", F.transform("bands", lambda band: F.xxhash64(band, "next")).alias("bands"))
+        live = stored(
+            live.drop("bands").join(narrower.groupBy("a").agg(F.flatten(F.collect_list("bands")).alias("bands")), F.col("line_key") == F.col("a")).drop("a"),
+            "unlike_lines",
         )
         used += 1
-    return links if links is not None else lines.select(F.col("line_key").alias("a"), F.col("line_key").alias("b")).limit(0)
+    return links
 
 
 def deduplicate_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, text: str = "text") -> DataFrame:
@@ -77,14 +93,15 @@ def deduplicate_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, text: str
     """
     rows = docs.select(document_key("doc_id", text).alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     each = rows.select("doc_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
-    groups = stored(connected_components(near_lines(each.select("line_key", "line"), min_percent)), "line_groups")
+    places = stored(each.select("line_key", "doc_id", "doc_key", "place", _signature(F.col("line")).alias("signature")), "line_places")
     order = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "doc_key", "place")
-    placed = stored(each.groupBy("line_key").agg(F.min(order).alias("first"), F.count("*").alias("uses")), "lines")
+    placed = stored(places.groupBy("line_key").agg(F.min(order).alias("first"), F.count("*").alias("uses"), F.first("signature").alias("signature")), "lines")
+    groups = stored(connected_components(near_lines(placed.select("line_key", "signature"), each.select("line_key", "line"), min_percent)), "line_groups")
     rooted = placed.select(rekeyed(F.col("line_key")).alias("line_key"), "first", "uses").join(groups, F.col("line_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line_key"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("uses").alias("total")).where("total > 1").select(rekeyed(F.col("root")).alias("r"), "kept")
     repeated = stored(rooted.join(firsts, F.col("root") == F.col("r")).select(F.col("line_key").alias("k"), F.col("kept.doc_key").alias("kept_doc"), F.col("kept.place").alias("kept_place")), "repeated_lines")
     gone = (
-        each.select("doc_key", "place", "line_key").join(repeated, F.col("line_key") == F.col("k"))
+        places.select("doc_key", "place", "line_key").join(repeated, F.col("line_key") == F.col("k"))
         .where("doc_key != kept_doc or place != kept_place").groupBy(F.col("doc_key").alias("key")).agg(F.collect_set("place").alias("gone"))
     )
     lines = F.split("text", "\n")

@@ -26,7 +26,7 @@ HASHES_PER_TASK = 4_000_000
 
 def shingle_hashes(line: Column) -> Column:
     """Ascending distinct hashes of the shingles of a line."""
-    shingles = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1))
+    shingles = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S+\s*"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.quantiles import exact_group_quantile
-from meterline.session import bounded_broadcast
+from meterline.session import bounded_broadcast, cut_lineage
 
 # Routes need this many trips before their median price is trusted.
 MIN_ROUTE_TRIPS = 20
@@ -34,15 +34,15 @@ def fare_anomalies(
 
     The medians are exact and computed without gathering a route's trips in
     one task (see ``exact_group_quantile``); the per-route medians, one row
-    per route, are then broadcast back to the trips after a size check.
+    per route, are stored, so that the size check before their broadcast and
+    the join don't rank the trips again.
     """
     trips = df.select(*ANOMALY_COLUMNS)
     medians = exact_group_quantile(trips, ROUTE_KEYS, "cost_per_mile", 0.5, min_count=min_trips)
-    medians = bounded_broadcast(
-        medians.select(
-            *[F.col(k).alias(f"_m_{k}") for k in ROUTE_KEYS], F.col("quantile").alias("route_median")
-        )
+    medians = medians.select(
+        *[F.col(k).alias(f"_m_{k}") for k in ROUTE_KEYS], F.col("quantile").alias("route_median")
     )
+    medians = bounded_broadcast(cut_lineage(medians))
     cond = None
     for k in ROUTE_KEYS:
         c = trips[k] == medians[f"_m_{k}"]

@@ -18,7 +18,9 @@ A stored corpus is a folder with two Parquet tables:
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +41,7 @@ SAMPLE_IDS = 4_000
 DICTIONARY_BYTES = 64 << 10
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_200_000
+SIGNS = string.punctuation.encode()
 # The documents are dealt into at most so many runs of neighbouring ids.
 MAX_PARTS = 4_096
 DOCUMENTS_PER_PART = 5_000
@@ -53,30 +56,61 @@ BLOCKS = (
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of each word.
 
-    Only for tokenizers that drop white space and never join tokens across
-    it: then a text's ids are those of its words, one after the other.
+    Only for tokenizers that drop white space, ignore case, never join tokens
+    across white space and keep letters and digits apart from other signs:
+    then a text's ids are those of its words, one after the other, and a
+    word's ids are those of its lower-case stem and of the signs behind it.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def __call__(self, text: str) -> bytes:
         """The text's ids, little-endian, in ``id_bytes`` bytes each."""
         words = text.encode("utf-8", "surrogatepass").split()
-        new = list(set(words).difference(self.known))
-        plain = [w.decode("utf-8", "replace") for w in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, f"<u{self.id_bytes}").tobytes()
+        ids = list(map(self.known.get, words))
+        new = {word for word, found in zip(words, ids) if found is None}
+        if not new:
+            return b"".join(ids)
+        learned = self._learn(new)
         ids = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > REMEMBERED_WORDS:
             # The words met first are the frequent ones; they stay.
-            for word in new:
+            for word in learned:
                 del self.known[word]
         return ids
 
+    def _learn(self, words: set[bytes]) -> set[bytes]:
+        """Adds the ids of new words, and of the parts they consist of; returns all that was added."""
+        parts = {word: stem_and_signs(word) for word in words}
+        new = set(itertools.chain.from_iterable(parts.values())).difference(self.known)
+        plain = [part.decode("utf-8", "replace") for part in new]
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, f"<u{self.id_bytes}").tobytes()
+        for word, (stem, signs) in parts.items():
+            self.known[word] = self.known[stem] + self.known[signs]
+        return new | words
+
+
+def stem_and_signs(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case (A-Z), parted before the ASCII signs at its end.
+
+    It stays whole where the signs don't follow a letter or digit, as they
+    could then belong to one token with what is before them, and where it may
+    hold a special token such as ``<|endoftext|>``.
+    """
+    if b"<|" in word:
+        return word, b""
+    word = word.lower()
+    stem = word.rstrip(SIGNS)
+    # Two bytes hold any Latin, Greek or Cyrillic letter.
+    if len(stem) < len(word) and stem[-2:].decode("utf-8", "ignore")[-1:].lower().isalnum():
+        return stem, word[len(stem) :]
+    return word, b""
+
 
 _ENCODERS: dict[str, WordEncoder] = {}
 

@@ -18,6 +18,7 @@ from meterline.operators import (
     anomalies,
     approx,
     breakdowns,
+    fleet,
     graph,
     models,
     predictions,
@@ -309,6 +310,11 @@ def run_quality_profile_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return quality.quality_profile_by_month(current_trips(spark, data_dir))
 
 
+def run_legacy_quality_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same profile over the older file layout; both results can be stacked."""
+    return quality.quality_profile_by_month(legacy_trips(spark, data_dir))
+
+
 def run_unknown_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_zone_trips(current_trips(spark, data_dir), zones(spark, data_dir))
 
@@ -325,6 +331,16 @@ def run_ambiguous_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ambiguous_zone_names(zones(spark, data_dir))
 
 
+# --- Fleet use ---------------------------------------------------------------------------
+
+def run_trips_under_way_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.trips_under_way_by_day(derive_trips(current_trips(spark, data_dir)))
+
+
+def run_shareable_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.shareable_trips_by_hour(enriched_trips(spark, data_dir))
+
+
 # --- Live feed -------------------------------------------------------------------------
 
 def run_feed_dedup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -335,10 +351,10 @@ def run_feed_dedup(spark: SparkSession, data_dir: str, location: str | None = No
     return feed.read_deduped(spark, location)
 
 
-def _ingest(spark: SparkSession, data_dir: str, root: str | None) -> str:
+def _ingest(spark: SparkSession, data_dir: str, root: str | None, parts=None) -> str:
     root = root or fresh_location(spark, "feed")
-    query = feed.start_feed_ingest(spark, exact_glob(table_path(data_dir, FEED)), zones(spark, data_dir), root)
-    query.awaitTermination()
+    source = exact_glob(table_path(data_dir, FEED))
+    feed.start_feed_ingest(spark, source, zones(spark, data_dir), root, parts=parts).awaitTermination()
     return root
 
 
@@ -359,22 +375,16 @@ def _rollup(spark, source: DataFrame, rollup, name: str, keys: list[str], locati
     return feed_stats.read_rollup(spark, f"{location}/table", keys, out.schema)
 
 
-def _ingested_stream(spark: SparkSession, root: str) -> DataFrame:
-    return spark.readStream.schema(feed.INGESTED_TABLE_SCHEMA).parquet(feed.FeedLocations(root).trips)
-
-
-def run_feed_hourly_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Ingest the feed, then roll the ingested trips up per pickup hour as a
-    second stream over the trips table."""
-    root = _ingest(spark, data_dir, None)
-    return _rollup(spark, _ingested_stream(spark, root), feed_stats.feed_hourly_stats,
-                   "feed_hourly_stats", ["window_start"], location)
+def run_feed_hourly_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the feed with its hourly counts and sums, and add them up."""
+    root = _ingest(spark, data_dir, root, {"hourly": feed_stats.hourly_parts})
+    return feed_stats.hourly_totals(feed.read_parts(spark, root, "hourly", feed_stats.HOURLY_PARTS))
 
 
-def run_feed_zone_demand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    root = _ingest(spark, data_dir, None)
-    return _rollup(spark, _ingested_stream(spark, root), feed_stats.feed_zone_demand,
-                   "feed_zone_demand", ["window_start", "pickup_location_id"], location)
+def run_feed_zone_demand(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the feed with its pickups per zone and window, and add them up."""
+    root = _ingest(spark, data_dir, root, {"demand": feed_stats.demand_parts})
+    return feed_stats.demand_totals(feed.read_parts(spark, root, "demand", feed_stats.DEMAND_PARTS))
 
 
 def run_feed_arrival_latency(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

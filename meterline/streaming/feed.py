@@ -21,6 +21,8 @@ Design:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -115,6 +117,7 @@ class FeedLocations:
         self.trips = f"{root}/trips"
         self.quarantine = f"{root}/quarantine"
         self.late = f"{root}/late"
+        self.parts = f"{root}/parts"
         self.checkpoint = f"{root}/_checkpoint"
 
 
@@ -134,11 +137,14 @@ def start_feed_ingest(
     root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    parts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ):
     """Start the ingestion stream and return its ``StreamingQuery``.
 
     Each micro-batch writes the accepted trips (partitioned by pickup date),
-    the rejected messages with their reason, and the late messages.
+    the rejected messages with their reason, and the late messages.  ``parts``
+    names aggregations of the accepted trips; each micro-batch writes its own
+    partial result of each, to be added up by readers (``read_parts``).
     """
     where = FeedLocations(root)
     deduped = first_copies(read_feed_stream(spark, feed_path, max_files_per_trigger))
@@ -151,6 +157,8 @@ def start_feed_ingest(
             _replace_batch(kept.withColumn(BATCH_COLUMN, tag), where.trips, ["pickup_date", BATCH_COLUMN])
             _replace_batch(rejected.withColumn(BATCH_COLUMN, tag), where.quarantine, [BATCH_COLUMN])
             _replace_batch(late_messages(batch).withColumn(BATCH_COLUMN, tag), where.late, [BATCH_COLUMN])
+            for name, aggregate in (parts or {}).items():
+                _replace_batch(aggregate(kept).withColumn(BATCH_COLUMN, tag), f"{where.parts}/{name}", [BATCH_COLUMN])
         finally:
             batch.unpersist()
 
@@ -213,6 +221,11 @@ def read_late_messages(spark: SparkSession, root: str) -> DataFrame:
     return _read_batches(spark, FeedLocations(root).late, schema)
 
 
+def read_parts(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The partial results that the micro-batches wrote for one aggregation."""
+    return _read_batches(spark, f"{FeedLocations(root).parts}/{name}", StructType.fromDDL(schema))
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType([*FEED_SCHEMA.fields, StructField("reason", StringType())])
     return _read_batches(spark, FeedLocations(root).quarantine, schema)

@@ -2,10 +2,16 @@
 
 Lateness is decided per row (a trip counts in a window unless it was received
 more than two hours after that window ended), so results do not depend on
-how the stream is cut into micro-batches.  Each rollup runs in update mode:
-every micro-batch writes the new values of the keys it touched into its own
-batch partition, and readers take the latest value per key.  Nothing is
-rewritten per batch beyond the touched keys.
+how the stream is cut into micro-batches.
+
+Counts and sums of ingested trips (hourly statistics, zone demand) are written
+by the ingesting micro-batch itself, as partial results in its own batch
+partition, and added up on reading.  A replayed micro-batch replaces its
+partial results, so no trip counts twice, and no state is kept.
+
+Percentiles can't be added up.  They run as a streaming aggregation in update
+mode: every micro-batch writes the new values of the keys it touched, and
+readers take the latest value per key.
 """
 
 from __future__ import annotations
@@ -34,9 +40,15 @@ def _on_time(window_end: str):
     return F.col("received_at") <= F.col(window_end) + F.expr(f"INTERVAL {LATE_AFTER}")
 
 
-def feed_hourly_stats(trips: DataFrame) -> DataFrame:
-    """Per pickup hour: trips, fare total and means, counting only trips
-    received within two hours after their hour ended."""
+HOURLY_PARTS = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, trip_count long, fare double, "
+    "tip_pct double, tip_pct_count long, speed double"
+)
+DEMAND_PARTS = "window_start timestamp_ntz, window_end timestamp_ntz, pickup_location_id long, trip_count long"
+
+
+def hourly_parts(trips: DataFrame) -> DataFrame:
+    """Counts and sums per pickup hour of trips received within two hours after their hour ended."""
     hourly = trips.withColumn("w", F.window("pickup_ts", "1 hour")).select(
         "*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")
     )
@@ -45,15 +57,29 @@ def feed_hourly_stats(trips: DataFrame) -> DataFrame:
         .groupBy("window_start", "window_end")
         .agg(
             F.count("*").alias("trip_count"),
-            F.sum("fare_amount").alias("total_fare"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg("tip_percentage").alias("avg_tip_pct"),
-            F.avg("speed_mph").alias("avg_speed_mph"),
+            F.sum("fare_amount").alias("fare"),
+            F.sum("tip_percentage").alias("tip_pct"),
+            F.count("tip_percentage").alias("tip_pct_count"),
+            F.sum("speed_mph").alias("speed"),
         )
     )
 
 
-def feed_zone_demand(trips: DataFrame) -> DataFrame:
+def hourly_totals(parts: DataFrame) -> DataFrame:
+    """Per pickup hour: trips, fare total and means, from any number of partial results."""
+    sums = parts.groupBy("window_start", "window_end").agg(
+        *[F.sum(c).alias(c) for c in ("trip_count", "fare", "tip_pct", "tip_pct_count", "speed")]
+    )
+    return sums.select(
+        "window_start", "window_end", "trip_count",
+        F.col("fare").alias("total_fare"),
+        (F.col("fare") / F.col("trip_count")).alias("avg_fare"),
+        F.try_divide("tip_pct", "tip_pct_count").alias("avg_tip_pct"),
+        (F.col("speed") / F.col("trip_count")).alias("avg_speed_mph"),
+    )
+
+
+def demand_parts(trips: DataFrame) -> DataFrame:
     """Pickups per zone in one-hour windows starting every 15 minutes; a trip
     is not counted in a window it reached more than two hours after its end."""
     windows = trips.select(
@@ -69,6 +95,11 @@ def feed_zone_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+def demand_totals(parts: DataFrame) -> DataFrame:
+    """Pickups per window and zone, from any number of partial results."""
+    return parts.groupBy("window_start", "window_end", "pickup_location_id").agg(F.sum("trip_count").alias("trip_count"))
+
+
 def feed_arrival_latency(messages: DataFrame, accuracy: int = DELAY_ACCURACY) -> DataFrame:
     """Per arrival hour: messages (re-sends included) and approximate
     percentiles of the delay from dropoff to receipt, in seconds."""

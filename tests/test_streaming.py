@@ -42,6 +42,15 @@ def rows(df):
     return normalise([tuple(r) for r in df.collect()])
 
 
+def lose_last_commit(root):
+    """The next start replays the last micro-batch, as after a failure before its commit."""
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_dedup_does_not_depend_on_batches(spark, feed_chunks):
     out_one = tempfile.mkdtemp(prefix="dedup-one-")
     out_many = tempfile.mkdtemp(prefix="dedup-many-")
@@ -66,12 +75,7 @@ def test_ingest_survives_stop_and_replay(spark, feed_chunks):
     feed.start_feed_ingest(spark, chunk_glob(feed_chunks), zones, root, max_files_per_trigger=1).awaitTermination()
     assert rows(feed.read_ingested_trips(spark, root)) == want
 
-    # The last micro-batch is replayed as if its commit had been lost.
-    commits = os.path.join(root, "_checkpoint", "commits")
-    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    lose_last_commit(root)
     feed.start_feed_ingest(spark, chunk_glob(feed_chunks), zones, root, max_files_per_trigger=1).awaitTermination()
     assert rows(feed.read_ingested_trips(spark, root)) == want
 
@@ -93,16 +97,25 @@ def test_rollup_counts_do_not_depend_on_batches(spark, feed_chunks):
     assert rows(got.select("arrival_hour", "message_count")) == want
 
 
-def test_hourly_stats_stream_equals_batch(spark, feed_chunks):
+def test_partial_results_add_up_also_after_a_replay(spark, feed_chunks):
     zones = runs.zones(spark, sf_dir("odd"))
-    root = tempfile.mkdtemp(prefix="ingest-hourly-")
-    feed.start_feed_ingest(spark, chunk_glob(feed_chunks), zones, root, max_files_per_trigger=2).awaitTermination()
-    trips_stream = spark.readStream.schema(feed.INGESTED_TABLE_SCHEMA).parquet(feed.FeedLocations(root).trips)
-    loc = tempfile.mkdtemp(prefix="hourly-")
-    out = feed_stats.feed_hourly_stats(trips_stream)
-    feed_stats.start_rollup(out, f"{loc}/t", f"{loc}/c").awaitTermination()
-    got = feed_stats.read_rollup(spark, f"{loc}/t", ["window_start"], out.schema)
-    assert rows(got) == rows(feed_stats.feed_hourly_stats(feed.read_ingested_trips(spark, root)))
+    root = tempfile.mkdtemp(prefix="ingest-parts-")
+    parts = {"hourly": feed_stats.hourly_parts, "demand": feed_stats.demand_parts}
+
+    def ingest():
+        feed.start_feed_ingest(
+            spark, chunk_glob(feed_chunks), zones, root, max_files_per_trigger=2, parts=parts
+        ).awaitTermination()
+        hourly = feed_stats.hourly_totals(feed.read_parts(spark, root, "hourly", feed_stats.HOURLY_PARTS))
+        demand = feed_stats.demand_totals(feed.read_parts(spark, root, "demand", feed_stats.DEMAND_PARTS))
+        return rows(hourly), rows(demand)
+
+    first = ingest()
+    trips = feed.read_ingested_trips(spark, root)
+    assert first[0] == rows(feed_stats.hourly_totals(feed_stats.hourly_parts(trips)))
+    assert first[1] == rows(feed_stats.demand_parts(trips))
+    lose_last_commit(root)
+    assert ingest() == first
 
 
 def test_sessions_split_on_ten_minute_silences(spark):

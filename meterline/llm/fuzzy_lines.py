@@ -1,10 +1,11 @@
 """Near-equal lines across a corpus, by MinHash over character shingles.
 
-A line's shingles are the characters that follow each start of a word.  The
-smallest shingle hashes are its signature; every three of the five smallest
-form a band.  Lines that share a band are compared exactly with one of them,
-the pivot; those unlike it go on in narrower bands, one more hash at a time,
-until no band has two of them.  All steps are DataFrame operations.
+Candidates come from the characters that follow each start of a word: the
+smallest hashes of these are a line's signature, and every three of the five
+smallest form a band.  Lines that share a band are compared exactly with one of
+them, the pivot, by the short shingles at every position of the whole line;
+those unlike it go on in narrower bands, one more hash at a time, until no band
+has two of them.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,22 +18,32 @@ from pyspark.sql import functions as F
 from meterline.llm.components import connected_components
 from meterline.llm.corpus import document_key, rekeyed, stored
 
-SHINGLE_CHARS = 16
+# Characters after the start of a word, for candidates, and of the shingles compared.
+START_CHARS, SHINGLE_CHARS = 8, 5
 SIGNATURE, BAND = 5, 3
 MIN_PERCENT = 80
 # Shingle hashes compared in one task.
 HASHES_PER_TASK = 4_000_000
 
 
+def start_hashes(line: Column) -> Column:
+    """Ascending distinct hashes of the characters after each start of a word."""
+    starts = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{START_CHARS - 1}}}))\S+\s*"), F.lit(1))
+    return F.sort_array(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s))))
+
+
 def shingle_hashes(line: Column) -> Column:
-    """Ascending distinct hashes of the shingles of a line."""
-    shingles = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S+\s*"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
+    """Distinct hashes of the shingles at every position of a line; a shorter line is one shingle."""
+    # Four bytes a character, so that any position is reached at once.
+    wide = F.array(F.encode(F.lower(line), "UTF-32"))
+    size = 4 * SHINGLE_CHARS
+    places = lambda b: F.sequence(F.lit(1), F.greatest(F.length(b) - (size - 1), F.lit(1)), F.lit(4))
+    return F.array_distinct(F.flatten(F.transform(wide, lambda b: F.transform(places(b), lambda i: F.xxhash64(F.substring(b, i, size))))))
 
 
 def _signature(line: Column) -> Column:
-    """The smallest shingle hashes of a line."""
-    return F.slice(shingle_hashes(line), 1, SIGNATURE)
+    """The smallest hashes of the starts in a line."""
+    return F.slice(start_hashes(line), 1, SIGNATURE)
 
 
 def _bands(signature: str) -> Column:
@@ -57,7 +68,7 @@ def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCE
     bands = signed.select("line_key", F.explode(_bands("signature")).alias("band"))
     shared = stored(_in_shared_bands(bands).groupBy("line_key").agg(F.collect_set("band").alias("bands")), "shared_bands")
     texts = lines.join(shared.select(F.col("line_key").alias("k")), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
-    live = stored(texts.select(F.col("line_key").alias("k"), shingle_hashes(F.col("line")).alias("hashes")).join(shared, F.col("k") == F.col("line_key")).drop("k"), "shingles")
+    live = stored(texts.select(F.col("line_key").alias("k"), "line", start_hashes(F.col("line")).alias("hashes")).join(shared, F.col("k") == F.col("line_key")).drop("k"), "shingles")
     links, used = signed.select(F.col("line_key").alias("a"), F.col("line_key").alias("b")).limit(0), SIGNATURE
     while left := live.agg(F.sum(F.size("hashes"))).first()[0]:
         # The rounds shrink quickly; the last ones fit one task and need no shuffle.
@@ -65,14 +76,14 @@ def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCE
         pairs = _in_shared_bands(live.select("line_key", F.explode("bands").alias("band"))).where("line_key != pivot")
         both = (
             pairs.groupBy("line_key", "pivot").agg(F.collect_set("band").alias("bands"))
-            .join(live.select(F.col("line_key").alias("k"), "hashes"), F.col("line_key") == F.col("k"))
-            .join(live.select(F.col("line_key").alias("p"), F.col("hashes").alias("others")), F.col("pivot") == F.col("p"))
+            .join(live.select(F.col("line_key").alias("k"), "line", F.get("hashes", F.lit(used)).alias("next")), F.col("line_key") == F.col("k"))
+            .join(live.select(F.col("line_key").alias("p"), F.col("line").alias("other")), F.col("pivot") == F.col("p"))
+            .withColumns({"own": shingle_hashes(F.col("line")), "others": shingle_hashes(F.col("other"))})
+            .withColumn("common", F.size(F.array_intersect("own", "others")))
         )
-        common = F.size(F.array_intersect("hashes", "others"))
-        near = 100 * common >= min_percent * (F.size("hashes") + F.size("others") - common)
+        near = 100 * F.col("common") >= min_percent * (F.size("own") + F.size("others") - F.col("common"))
         # The next hash narrows the band; a line without one has shown all it has.
-        following = F.get("hashes", F.lit(used))
-        judged = stored(both.select(F.col("line_key").alias("a"), F.col("pivot").alias("b"), near.alias("near"), following.alias("next"), "bands"), "compared_lines")
+        judged = stored(both.select(F.col("line_key").alias("a"), F.col("pivot").alias("b"), near.alias("near"), "next", "bands"), "compared_lines")
         links = links.union(judged.where("near").select("a", "b"))
         narrower = judged.where("not near and next is not null").select("a", F.transform("bands", lambda band: F.xxhash64(band, "next")).alias("bands"))
         live = stored(

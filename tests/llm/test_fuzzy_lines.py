@@ -41,5 +41,18 @@ def test_lines(spark):
     assert got[80].kept_text is None and got[81].kept_text == "" and got[None].n_removed == 1
 
 
+def test_whole_lines_are_compared(spark):
+    # All lines are made up for the test.
+    different = [
+        "https://example.com/docs/page-one", "https://example.com/news/other",
+        "今天的天气非常好我们一起去公园里散步吧然后回家吃晚饭", "今天的天气非常好我们一起去公园里散步但是忘记带上雨伞和帽子",
+        "QUJDREVGR0hJSktMTU5PUFFSU1RVVldYWVo", "QUJDREVGR0hJSktMmFhYWFhYmJiYmJjY2Nj",
+    ]
+    near = ["the committee will publish its annual report on water quality before summer", "the committee will publish its annual report on water quality before summers"]
+    rows = [(i, line, line, 1) for i, line in enumerate(different + near)]
+    got = {r.doc_id: r.n_removed for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: int(i == len(rows) - 1) for i in range(len(rows))}
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], SCHEMA)).count() == 0

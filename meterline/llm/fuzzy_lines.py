@@ -47,9 +47,12 @@ def _signature(line: Column) -> Column:
 
 
 def _bands(signature: str) -> Column:
-    """Bands of a signature; a line with fewer hashes has one band of them all."""
-    every = [F.xxhash64(*(F.get(signature, k) for k in c)) for c in combinations(range(SIGNATURE), BAND)]
-    return F.when(F.size(signature) >= SIGNATURE, F.array(*every)).otherwise(F.array(F.xxhash64(signature)))
+    """Bands of a signature; a line with fewer hashes also has the narrower ones,
+    so that it meets longer and still shorter lines."""
+    band = lambda c: F.xxhash64(*(F.get(signature, F.lit(k)) for k in c))
+    full = F.array(*map(band, combinations(range(SIGNATURE), BAND)))
+    short = [F.when(F.size(signature) > c[-1], band(c)) for n in range(1, BAND + 1) for c in combinations(range(SIGNATURE - 1), n)]
+    return F.when(F.size(signature) >= SIGNATURE, full).otherwise(F.array_compact(F.array(*short)))
 
 
 def _in_shared_bands(rows: DataFrame) -> DataFrame:

@@ -54,5 +54,11 @@ def test_whole_lines_are_compared(spark):
     assert got == {i: int(i == len(rows) - 1) for i in range(len(rows))}
 
 
+def test_short_lines_meet_longer_ones(spark):
+    rows = [(i, line, line, 1) for i, line in enumerate(["alpha beta gamma delta", "new alpha beta gamma delta", "internationalisation considerations", "an internationalisation considerations"])]
+    got = {r.doc_id: r.n_removed for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 1}
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -9,6 +9,8 @@ them and they survive the loss of any single machine.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/meterline/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_location(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the shared root that is removed at the end of the block."""
+    location = fresh_location(spark, name)
+    try:
+        yield location
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of a Parquet table ``table`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

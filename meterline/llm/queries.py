@@ -1,11 +1,12 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Each function takes the session and the folder that holds ``documents.parquet``
-and its companions, and returns one row per document.
+and its companions, and returns one row per document (or vector).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from meterline.llm.secret_scan import scan_secrets
 from meterline.llm.simhash import near_duplicates
 from meterline.llm.substrings import remove_repeated_passages
 from meterline.llm.token_store import read_tokens, write_tokens
-from meterline.session import fresh_location
+from meterline.llm.vector_codes import compress_vectors
+from meterline.session import bounded_broadcast, fresh_location
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,14 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def run_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of the ``embeddings``, with the error of each vector and of all with its label."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

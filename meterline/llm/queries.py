@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.corpus import read_table
 from meterline.llm.decontamination import contamination
+from meterline.llm.fill_in_middle import fill_in_middle, original_text
 from meterline.llm.fuzzy_lines import deduplicate_lines
 from meterline.llm.mixing import mix
 from meterline.llm.quality_model import KEEP_SCORE, quality_scores
@@ -76,6 +77,15 @@ def run_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, data_dir, "documents"))
 
 
+def run_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every rearranged text and of the text rebuilt from it."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(original_text().cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
 def run_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the ``embeddings``, with the error of each vector and of all with its label."""
     codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))

@@ -3,7 +3,7 @@ definitions, and slicing Arrow batches by the size of their texts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -71,3 +71,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             size += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def row_batches(rows: Iterable[tuple[int, tuple]], schema: pa.Schema, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches of rows, each given with its size, that hold about ``limit`` together."""
+    held, size = [], 0
+    for weight, row in rows:
+        held.append(row)
+        size += weight
+        if size > limit or len(held) >= 10_000:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)

@@ -10,13 +10,14 @@ Two ways to share the enriched trips between the five outputs:
 * ``reuse="cache"``: the enriched trips are persisted (memory, spilling to
   disk) and released in a ``finally`` block, even when a write fails.
 
-Every table is overwritten as a whole through Spark's commit protocol, so a
-repeated run, or a run after a failed one, leaves the same five tables.
+Every table is overwritten as a whole, so a repeated run, or a run after a
+failed one, leaves the same five tables.  A job that others read from while it
+runs should release its tables instead: a failed run then changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from meterline.operators.reports import daily_summary, driver_patterns, hourly_s
 from meterline.operators.trips import derive_trips
 from meterline.operators.zones import enrich_with_zones
 from meterline.schema import ENRICHED_SCHEMA
+from meterline.sources.releases import current_release, new_release
 from meterline.sources.sinks import read_table, write_partitioned, write_table
 from meterline.sources.trips import read_zones, scan_trip_files
 
@@ -48,52 +50,82 @@ def enriched_from_sources(
     return enrich_with_zones(derive_trips(trips), read_zones(spark, zones_path))
 
 
-def run_batch_job(
-    spark: SparkSession,
-    current: str | Sequence[str],
-    legacy: str | Sequence[str],
-    zones_path: str,
+def write_tables(
+    enriched: DataFrame,
     output_root: str,
     fmt: str = "parquet",
     reuse: str = "table",
-) -> DataFrame:
-    """Run the whole job and return one row per table written with the rows
-    it holds afterwards (``table_name``, ``row_count``)."""
+    reports: Mapping[str, Callable[[DataFrame], DataFrame]] = REPORTS,
+) -> dict[str, int]:
+    """Write the enriched trips and the reports on them below ``output_root``;
+    returns the rows that each table holds."""
     if reuse not in ("table", "cache"):
         raise ValueError("reuse must be 'table' or 'cache'")
+    spark = enriched.sparkSession
     root = output_root.rstrip("/")
-    enriched = enriched_from_sources(spark, current, legacy, zones_path)
     trips_location = f"{root}/{TRIPS_TABLE}"
     counts: dict[str, int] = {}
 
-    def write_counted(name: str, df: DataFrame, partitioned: bool = False) -> None:
-        location = f"{root}/{name}"
-        if partitioned:
-            write_partitioned(df, location, fmt=fmt)
-        else:
-            write_table(df, location, fmt=fmt)
-        # Counting a written Parquet table reads only the file footers.
-        counts[name] = spark.read.format(fmt).load(location).count()
+    def write_reports(trips: DataFrame) -> None:
+        for name, report in reports.items():
+            write_table(report(trips), f"{root}/{name}", fmt=fmt)
+            # Counting a written Parquet table reads only the file footers.
+            counts[name] = spark.read.format(fmt).load(f"{root}/{name}").count()
 
     if reuse == "cache":
         enriched.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_counted(TRIPS_TABLE, enriched, partitioned=True)
-            for name, report in REPORTS.items():
-                write_counted(name, report(enriched))
-        finally:
-            enriched.unpersist()
-    else:
+    try:
         write_partitioned(enriched, trips_location, fmt=fmt)
         written = read_table(spark, trips_location, ENRICHED_SCHEMA, fmt=fmt)
         counts[TRIPS_TABLE] = written.count()
-        for name, report in REPORTS.items():
-            write_counted(name, report(written))
+        write_reports(enriched if reuse == "cache" else written)
+    finally:
+        if reuse == "cache":
+            enriched.unpersist()
+    return counts
+
+
+def run_batch_job(
+    spark: SparkSession,
+    current: str | Sequence[str],
+    legacy: str | Sequence[str],
+    zones_path: str,
+    output_root: str,
+    fmt: str = "parquet",
+    reuse: str = "table",
+    release: bool = False,
+) -> DataFrame:
+    """Run the whole job and return one row per table written with the rows
+    it holds afterwards (``table_name``, ``row_count``).
+
+    With ``release`` the five tables become a new release at ``output_root``;
+    if the run fails, readers of ``released_tables`` keep the previous one.
+    """
+    enriched = enriched_from_sources(spark, current, legacy, zones_path)
+    if release:
+        counts = release_tables(enriched, output_root, fmt=fmt, reuse=reuse)
+    else:
+        counts = write_tables(enriched, output_root, fmt=fmt, reuse=reuse)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )
 
 
+def release_tables(enriched: DataFrame, root: str, **options) -> dict[str, int]:
+    """``write_tables`` as one release: readers see all tables of this run or none."""
+    with new_release(enriched.sparkSession, root) as folder:
+        return write_tables(enriched, folder, **options)
+
+
+def released_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five tables of the current release, by name."""
+    folder = current_release(spark, root)
+    return {
+        name: read_table(spark, f"{folder}/{name}", ENRICHED_SCHEMA if name == TRIPS_TABLE else None, fmt=fmt)
+        for name in TABLE_NAMES
+    }
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Command line: ``python -m meterline.plans.job --current ... --zones ... --output ...``."""
     import argparse
@@ -105,10 +137,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for the five tables")
     parser.add_argument("--format", default="parquet", help="output format")
     parser.add_argument("--reuse", choices=("table", "cache"), default="table")
+    parser.add_argument("--release", action="store_true", help="release the tables together; a failed run changes nothing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("meterline-trip-job").getOrCreate()
     counts = run_batch_job(
-        spark, args.current, args.legacy, args.zones, args.output, fmt=args.format, reuse=args.reuse
+        spark, args.current, args.legacy, args.zones, args.output, fmt=args.format, reuse=args.reuse, release=args.release
     )
     for row in counts.collect():
         print(f"{row.table_name}\t{row.row_count}")

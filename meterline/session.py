@@ -37,6 +37,12 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/meterline/{name}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that ``location`` lies in, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @contextmanager
 def scratch_location(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder under the shared root that is removed at the end of the block."""
@@ -44,8 +50,8 @@ def scratch_location(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield location
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = file_system(spark, location)
+        files.delete(path, True)
 
 
 def table_path(data_dir: str, table: str) -> str:

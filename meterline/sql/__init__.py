@@ -55,7 +55,12 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    body = _read(name).strip()
+    return statement(_read(name))
+
+
+def statement(body: str) -> str:
+    """``body`` with the trip tables it selects from."""
+    body = body.strip()
     ctes = [_chain("")]
     ctes += [_chain(p) for p in ("legacy_", "job_", "feed_") if p in body]
     if body[:15].upper() == "WITH RECURSIVE ":

@@ -11,10 +11,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from meterline.functions.features import instant_to_ntz
 from meterline.schema import TRIP_COLUMNS, TRIP_SCHEMA, canonical_name
@@ -24,6 +25,7 @@ from meterline.sources.trips import to_canonical
 # Footers read at the same time.  Each is a small job of its own.
 FOOTERS_AT_ONCE = 32
 FILE_COLUMN = "file_name"
+LOADED_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField(FILE_COLUMN, StringType())])
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def check_file(spark: SparkSession, path: str) -> TripFile:
     can't be read lacks every column."""
     try:
         stored = spark.read.parquet(path).schema
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
         stored = StructType([])
     types = {canonical_name(f.name): f.dataType for f in stored}
     missing = sorted(c for c in TRIP_COLUMNS if c not in types)
@@ -82,13 +84,14 @@ def read_files(spark: SparkSession, files: list[TripFile]) -> DataFrame:
     layouts: dict[str, list[TripFile]] = {}
     for file in files:
         layouts.setdefault(file.stored.json(), []).append(file)
-    trips = spark.createDataFrame([], StructType(TRIP_SCHEMA.fields).add(FILE_COLUMN, StringType()))
+    trips = spark.createDataFrame([], LOADED_SCHEMA)
     for same in layouts.values():
         raw = spark.read.schema(same[0].stored).parquet(*[file.path for file in same])
         instants = [f.name for f in raw.schema if isinstance(f.dataType, TimestampType)]
-        name = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")
+        # Spark gives the name as part of a URL.
+        name = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_name", r"\.parquet$", ""), r"\+", "%2B"))
         named = raw.withColumns({FILE_COLUMN: name, **{c: instant_to_ntz(c) for c in instants}})
-        trips = trips.unionByName(to_canonical(named, trips.schema))
+        trips = trips.unionByName(to_canonical(named, LOADED_SCHEMA))
     return trips
 
 
@@ -114,5 +117,4 @@ def load_monthly_folder(spark: SparkSession, folder: str, location: str) -> Data
 
 def read_monthly_trips(spark: SparkSession, location: str, with_file: bool = False) -> DataFrame:
     """The table written by ``load_monthly_folder``."""
-    schema = StructType(TRIP_SCHEMA.fields).add(FILE_COLUMN, StringType())
-    return spark.read.schema(schema).parquet(location).select(*TRIP_COLUMNS, *[FILE_COLUMN] * with_file)
+    return spark.read.schema(LOADED_SCHEMA).parquet(location).select(*TRIP_COLUMNS, *[FILE_COLUMN] * with_file)

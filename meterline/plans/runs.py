@@ -46,6 +46,7 @@ from meterline.sources.trips import (
     to_canonical,
 )
 from meterline.streaming import feed, feed_stats
+from meterline.streaming.ledger import Ledger
 
 log = logging.getLogger(__name__)
 
@@ -351,10 +352,10 @@ def run_feed_dedup(spark: SparkSession, data_dir: str, location: str | None = No
     return feed.read_deduped(spark, location)
 
 
-def _ingest(spark: SparkSession, data_dir: str, root: str | None, parts=None) -> str:
+def _ingest(spark: SparkSession, data_dir: str, root: str | None, parts=None, consumers=()) -> str:
     root = root or fresh_location(spark, "feed")
     source = exact_glob(table_path(data_dir, FEED))
-    feed.start_feed_ingest(spark, source, zones(spark, data_dir), root, parts=parts).awaitTermination()
+    feed.start_feed_ingest(spark, source, zones(spark, data_dir), root, parts=parts, consumers=consumers).awaitTermination()
     return root
 
 
@@ -363,6 +364,16 @@ def run_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None)
     return feed.read_ingested_trips(spark, _ingest(spark, data_dir, root))
 
 
+def run_vendor_settlement_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the feed, post each vendor's daily takings as they become final,
+    and close the ledger at the end of the feed."""
+    root = root or fresh_location(spark, "ledger")
+    ledger = Ledger(spark, f"{root}/ledger")
+    _ingest(spark, data_dir, root, consumers=[ledger.post])
+    ledger.close()
+    return ledger.read()
+
+
 def run_feed_late_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feed and read back the late-record table."""
     return feed.read_late_messages(spark, _ingest(spark, data_dir, root))

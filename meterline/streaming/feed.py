@@ -21,7 +21,7 @@ Design:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +121,8 @@ class FeedLocations:
         self.checkpoint = f"{root}/_checkpoint"
 
 
-def _replace_batch(df: DataFrame, location: str, partition_by: list[str]) -> None:
+def replace_batch(df: DataFrame, location: str, partition_by: list[str]) -> None:
+    """Write a micro-batch's rows to partitions of its own; a replay replaces them."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -138,6 +139,7 @@ def start_feed_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     parts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    consumers: Sequence[Callable[[DataFrame, int], None]] = (),
 ):
     """Start the ingestion stream and return its ``StreamingQuery``.
 
@@ -145,6 +147,8 @@ def start_feed_ingest(
     the rejected messages with their reason, and the late messages.  ``parts``
     names aggregations of the accepted trips; each micro-batch writes its own
     partial result of each, to be added up by readers (``read_parts``).
+    ``consumers`` are called with the accepted trips and the number of each
+    micro-batch, which may come again after a failure.
     """
     where = FeedLocations(root)
     deduped = first_copies(read_feed_stream(spark, feed_path, max_files_per_trigger))
@@ -154,11 +158,13 @@ def start_feed_ingest(
         try:
             tag = F.lit(batch_id).cast("bigint")
             kept, rejected = route_feed_trips(batch, zones)
-            _replace_batch(kept.withColumn(BATCH_COLUMN, tag), where.trips, ["pickup_date", BATCH_COLUMN])
-            _replace_batch(rejected.withColumn(BATCH_COLUMN, tag), where.quarantine, [BATCH_COLUMN])
-            _replace_batch(late_messages(batch).withColumn(BATCH_COLUMN, tag), where.late, [BATCH_COLUMN])
+            replace_batch(kept.withColumn(BATCH_COLUMN, tag), where.trips, ["pickup_date", BATCH_COLUMN])
+            replace_batch(rejected.withColumn(BATCH_COLUMN, tag), where.quarantine, [BATCH_COLUMN])
+            replace_batch(late_messages(batch).withColumn(BATCH_COLUMN, tag), where.late, [BATCH_COLUMN])
             for name, aggregate in (parts or {}).items():
-                _replace_batch(aggregate(kept).withColumn(BATCH_COLUMN, tag), f"{where.parts}/{name}", [BATCH_COLUMN])
+                replace_batch(aggregate(kept).withColumn(BATCH_COLUMN, tag), f"{where.parts}/{name}", [BATCH_COLUMN])
+            for consume in consumers:
+                consume(kept, batch_id)
         finally:
             batch.unpersist()
 
@@ -192,7 +198,7 @@ def start_feed_dedup(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint")
-        _replace_batch(batch.withColumn(BATCH_COLUMN, tag), f"{location}/messages", [BATCH_COLUMN])
+        replace_batch(batch.withColumn(BATCH_COLUMN, tag), f"{location}/messages", [BATCH_COLUMN])
 
     writer = (
         deduped.writeStream.outputMode("update")

@@ -43,6 +43,18 @@ def file_system(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, in one step that other readers see whole."""
+    files, path = file_system(spark, location)
+    files.create(path, False).close()
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it doesn't exist."""
+    files, folder = file_system(spark, location)
+    return sorted(status.getPath().getName() for status in files.listStatus(folder)) if files.exists(folder) else []
+
+
 @contextmanager
 def scratch_location(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder under the shared root that is removed at the end of the block."""

@@ -19,13 +19,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from meterline.session import file_system
+from meterline.session import create_marker, names_in
 
 
 def releases(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete releases at ``root``, oldest first."""
-    files, folder = file_system(spark, f"{root.rstrip('/')}/released")
-    return sorted(status.getPath().getName() for status in files.listStatus(folder)) if files.exists(folder) else []
+    return names_in(spark, f"{root.rstrip('/')}/released")
 
 
 @contextmanager
@@ -38,8 +37,7 @@ def new_release(spark: SparkSession, root: str) -> Iterator[str]:
     # Two runs at the same time get different names; the last in order counts.
     name = f"{number:012d}-{uuid.uuid4().hex}"
     yield f"{root}/data/{name}"
-    files, marker = file_system(spark, f"{root}/released/{name}")
-    files.create(marker, False).close()
+    create_marker(spark, f"{root}/released/{name}")
 
 
 def current_release(spark: SparkSession, root: str) -> str:

@@ -140,6 +140,7 @@ def start_feed_ingest(
     available_now: bool = True,
     parts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     consumers: Sequence[Callable[[DataFrame, int], None]] = (),
+    write_trips: Callable[[DataFrame, int], None] | None = None,
 ):
     """Start the ingestion stream and return its ``StreamingQuery``.
 
@@ -148,7 +149,8 @@ def start_feed_ingest(
     names aggregations of the accepted trips; each micro-batch writes its own
     partial result of each, to be added up by readers (``read_parts``).
     ``consumers`` are called with the accepted trips and the number of each
-    micro-batch, which may come again after a failure.
+    micro-batch, which may come again after a failure.  ``write_trips`` takes the
+    accepted trips in the same way instead of the table that ``root`` has for them.
     """
     where = FeedLocations(root)
     deduped = first_copies(read_feed_stream(spark, feed_path, max_files_per_trigger))
@@ -158,7 +160,10 @@ def start_feed_ingest(
         try:
             tag = F.lit(batch_id).cast("bigint")
             kept, rejected = route_feed_trips(batch, zones)
-            replace_batch(kept.withColumn(BATCH_COLUMN, tag), where.trips, ["pickup_date", BATCH_COLUMN])
+            if write_trips:
+                write_trips(kept, batch_id)
+            else:
+                replace_batch(kept.withColumn(BATCH_COLUMN, tag), where.trips, ["pickup_date", BATCH_COLUMN])
             replace_batch(rejected.withColumn(BATCH_COLUMN, tag), where.quarantine, [BATCH_COLUMN])
             replace_batch(late_messages(batch).withColumn(BATCH_COLUMN, tag), where.late, [BATCH_COLUMN])
             for name, aggregate in (parts or {}).items():

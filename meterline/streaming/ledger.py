@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.session import file_system
+from meterline.session import names_in
 from meterline.streaming.feed import BATCH_COLUMN, replace_batch
 
 # How long after its end a day stays open.
@@ -90,8 +90,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """All entries posted so far."""
-        files, path = file_system(self.spark, self.posted)
-        if not files.exists(path):
+        if not names_in(self.spark, self.posted):
             return self.spark.createDataFrame([], ENTRIES)
         return self.spark.read.schema(ENTRIES).parquet(self.posted).select(*KEYS, *SUMS)
 
@@ -101,8 +100,7 @@ class Ledger:
 
     def _values(self, location: str) -> list[str]:
         """The values by which a table is partitioned first."""
-        files, path = file_system(self.spark, location)
-        return [s.getPath().getName().partition("=")[2] for s in files.listStatus(path) if s.isDirectory()]
+        return [name.partition("=")[2] for name in names_in(self.spark, location) if "=" in name]
 
     def _post_final(self, batch_id: int, before: dt.datetime | None, now: dt.datetime | None, posted_by: int) -> None:
         """Post the entries whose last moment the clock passed between two times (None: begin or end of all times)."""

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from meterline.operators.reports import ROLLING_DAYS, daily_totals, with_rolling_averages
+from meterline.operators.reports import (
+    ROLLING_DAYS,
+    daily_parts,
+    merge_parts,
+    totals_of_parts,
+    with_rolling_averages,
+)
 from meterline.schema import ENRICHED_SCHEMA
 from meterline.session import bounded_broadcast, cut_lineage
 from meterline.sources.sinks import read_table, replace_partitions
@@ -100,6 +106,7 @@ class SummaryLocations:
     def __init__(self, root: str):
         root = root.rstrip("/")
         self.summary = f"{root}/daily_summary"
+        self.base_parts = f"{root}/daily_parts"
         self.feed_trips = f"{root}/merged_feed_trips"
 
 
@@ -115,9 +122,18 @@ _DAILY_INPUT = [
 
 
 def build_daily_summary(trips: DataFrame, root: str, rolling_days: int = ROLLING_DAYS) -> None:
-    """Write the daily summary of ``trips``, one partition per pickup date."""
-    summary = with_rolling_averages(daily_totals(trips), rolling_days).select(*SUMMARY_COLUMNS)
-    summary.write.mode("overwrite").partitionBy("pickup_date").parquet(SummaryLocations(root).summary)
+    """Write the daily summary of ``trips``, one partition per pickup date, and
+    beside it their counts and sums per date and zone, which later merges add to."""
+    where = SummaryLocations(root)
+    parts = daily_parts(trips)
+    replace_table(parts, where.base_parts)
+    stored = trips.sparkSession.read.schema(parts.schema).parquet(where.base_parts)
+    replace_table(with_rolling_averages(totals_of_parts(stored), rolling_days).select(*SUMMARY_COLUMNS), where.summary)
+
+
+def replace_table(daily: DataFrame, location: str) -> None:
+    """Write a small table with one folder per date; dates lie together in few files each."""
+    daily.repartition("pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(location)
 
 
 def read_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +150,6 @@ def _read_or_empty(spark: SparkSession, location: str, like: DataFrame) -> DataF
 
 
 def merge_feed_trips(
-    base_trips: DataFrame,
     feed_trips: DataFrame,
     root: str,
     rolling_days: int = ROLLING_DAYS,
@@ -142,14 +157,15 @@ def merge_feed_trips(
     """Merge enriched feed trips (with ``msg_id``) into the daily summary.
 
     Messages merged before are ignored, so merging the same feed again
-    changes nothing.  Dates that gain trips are recomputed from all trips of
-    that date (base trips plus every merged feed trip); rolling averages are
+    changes nothing.  Dates that gain trips are recomputed from the stored
+    counts and sums of the base trips and every merged feed trip of that date, so
+    the base trips are not read again; rolling averages are
     recomputed for the dates whose trailing frame contains such a date; all
     other rows keep their stored values.  The summary is written before the
     merged-message store, so a stop between the two is repaired by the next
     merge.  Returns the dates whose rows were rewritten.
     """
-    spark = base_trips.sparkSession
+    spark = feed_trips.sparkSession
     where = SummaryLocations(root)
     feed_rows = feed_trips.select("msg_id", *_DAILY_INPUT)
     stored = _read_or_empty(spark, where.feed_trips, feed_rows)
@@ -160,10 +176,9 @@ def merge_feed_trips(
         return []
     dates = bounded_broadcast(cut_lineage(dates))
 
-    # Recompute the touched dates from every trip of those dates.
-    touched_base = base_trips.select(*_DAILY_INPUT).join(dates, "pickup_date", "left_semi")
-    touched_feed = stored.join(dates, "pickup_date", "left_semi").unionByName(new).select(*_DAILY_INPUT)
-    recomputed = daily_totals(touched_base.unionByName(touched_feed))
+    touched_feed = daily_parts(stored.join(dates, "pickup_date", "left_semi").unionByName(new))
+    base = spark.read.schema(touched_feed.schema).parquet(where.base_parts).join(dates, "pickup_date", "left_semi")
+    recomputed = totals_of_parts(merge_parts(base, touched_feed))
 
     # Rolling frames that contain a touched date.
     current = spark.read.parquet(where.summary).select(*SUMMARY_COLUMNS)

@@ -440,9 +440,8 @@ def run_daily_summary_merge(spark: SparkSession, data_dir: str, root: str | None
     """Build the daily summary of the trip files, merge the feed trips into
     it, and read the merged table back."""
     root = root or fresh_location(spark, "daily_summary_merge")
-    base = enriched_trips(spark, data_dir)
-    maintenance.build_daily_summary(base, root)
-    maintenance.merge_feed_trips(base, feed_trips_enriched(spark, data_dir), root)
+    maintenance.build_daily_summary(enriched_trips(spark, data_dir), root)
+    maintenance.merge_feed_trips(feed_trips_enriched(spark, data_dir), root)
     return maintenance.read_daily_summary(spark, root)
 
 

@@ -51,7 +51,7 @@ def test_merge_is_idempotent_and_incremental(spark, enriched):
     once = tempfile.mkdtemp(prefix="merge-once-")
     maintenance.build_daily_summary(enriched, once)
     before = {r.pickup_date: r for r in maintenance.read_daily_summary(spark, once).collect()}
-    changed = maintenance.merge_feed_trips(enriched, feed_trips, once)
+    changed = maintenance.merge_feed_trips(feed_trips, once)
     merged = rows(maintenance.read_daily_summary(spark, once))
     assert changed
 
@@ -62,13 +62,13 @@ def test_merge_is_idempotent_and_incremental(spark, enriched):
             assert after[date] == row
 
     # Merging the same feed again changes nothing.
-    assert maintenance.merge_feed_trips(enriched, feed_trips, once) == []
+    assert maintenance.merge_feed_trips(feed_trips, once) == []
     assert rows(maintenance.read_daily_summary(spark, once)) == merged
 
     # Merging in two steps gives the same table as one merge.
     twice = tempfile.mkdtemp(prefix="merge-twice-")
     maintenance.build_daily_summary(enriched, twice)
     first_half = feed_trips.where(F.col("msg_id") % 2 == 0)
-    maintenance.merge_feed_trips(enriched, first_half, twice)
-    maintenance.merge_feed_trips(enriched, feed_trips, twice)
+    maintenance.merge_feed_trips(first_half, twice)
+    maintenance.merge_feed_trips(feed_trips, twice)
     assert rows(maintenance.read_daily_summary(spark, twice)) == merged

@@ -379,13 +379,6 @@ def run_feed_late_quarantine(spark: SparkSession, data_dir: str, root: str | Non
     return feed.read_late_messages(spark, _ingest(spark, data_dir, root))
 
 
-def _rollup(spark, source: DataFrame, rollup, name: str, keys: list[str], location: str | None) -> DataFrame:
-    location = location or fresh_location(spark, name)
-    out = rollup(source)
-    feed_stats.start_rollup(out, f"{location}/table", f"{location}/_checkpoint").awaitTermination()
-    return feed_stats.read_rollup(spark, f"{location}/table", keys, out.schema)
-
-
 def run_feed_hourly_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feed with its hourly counts and sums, and add them up."""
     root = _ingest(spark, data_dir, root, {"hourly": feed_stats.hourly_parts})
@@ -399,9 +392,11 @@ def run_feed_zone_demand(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def run_feed_arrival_latency(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stream the feed's delays into sketches per arrival hour, and merge them."""
+    location = location or fresh_location(spark, "feed_arrival_latency")
     stream = read_feed_stream(spark, exact_glob(table_path(data_dir, FEED)))
-    return _rollup(spark, stream, feed_stats.feed_arrival_latency,
-                   "feed_arrival_latency", ["arrival_hour"], location)
+    feed_stats.start_parts(stream, feed_stats.latency_parts, location).awaitTermination()
+    return feed_stats.latency_totals(feed_stats.read_started_parts(spark, location, feed_stats.LATENCY_PARTS))
 
 
 def run_feed_vendor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,13 +213,13 @@ def start_feed_dedup(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _read_batches(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A table written batch by batch; its schema is declared, as it may have no rows yet."""
     return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
 
 
 def read_deduped(spark: SparkSession, location: str) -> DataFrame:
-    return _read_batches(spark, f"{location}/messages", FEED_SCHEMA)
+    return read_batches(spark, f"{location}/messages", FEED_SCHEMA)
 
 
 def read_ingested_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -229,14 +229,14 @@ def read_ingested_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def read_late_messages(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType([*FEED_SCHEMA.fields, StructField("lateness_seconds", DoubleType())])
-    return _read_batches(spark, FeedLocations(root).late, schema)
+    return read_batches(spark, FeedLocations(root).late, schema)
 
 
 def read_parts(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """The partial results that the micro-batches wrote for one aggregation."""
-    return _read_batches(spark, f"{FeedLocations(root).parts}/{name}", StructType.fromDDL(schema))
+    return read_batches(spark, f"{FeedLocations(root).parts}/{name}", StructType.fromDDL(schema))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType([*FEED_SCHEMA.fields, StructField("reason", StringType())])
-    return _read_batches(spark, FeedLocations(root).quarantine, schema)
+    return read_batches(spark, FeedLocations(root).quarantine, schema)

@@ -9,24 +9,23 @@ by the ingesting micro-batch itself, as partial results in its own batch
 partition, and added up on reading.  A replayed micro-batch replaces its
 partial results, so no trip counts twice, and no state is kept.
 
-Percentiles can't be added up.  They run as a streaming aggregation in update
-mode: every micro-batch writes the new values of the keys it touched, and
-readers take the latest value per key.
+Percentiles can't be added up, but quantile sketches can be merged: every
+micro-batch writes one for each hour it touched, and readers merge them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meterline.functions.features import instant_to_ntz, ntz_to_instant
-from meterline.streaming.feed import BATCH_COLUMN, LATE_AFTER, seconds_between
+from meterline.streaming.feed import BATCH_COLUMN, LATE_AFTER, read_batches, replace_batch, seconds_between
 
-# Accuracy of the delay percentiles: rank error at most n / accuracy.
-DELAY_ACCURACY = 10_000
+# Size of the delay sketches.  Ranks are off by about 0.1% of the messages, and exact while an hour has fewer.
+SKETCH_SIZE = 4_096
 DELAY_PERCENTILES = ((0.50, "p50_delay"), (0.95, "p95_delay"), (0.99, "p99_delay"))
 # Silence that ends a vendor's feed session.
 SESSION_GAP_SECONDS = 10 * 60
@@ -100,22 +99,26 @@ def demand_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start", "window_end", "pickup_location_id").agg(F.sum("trip_count").alias("trip_count"))
 
 
-def feed_arrival_latency(messages: DataFrame, accuracy: int = DELAY_ACCURACY) -> DataFrame:
-    """Per arrival hour: messages (re-sends included) and approximate
-    percentiles of the delay from dropoff to receipt, in seconds."""
-    probs = [q for q, _ in DELAY_PERCENTILES]
-    out = (
+LATENCY_PARTS = "arrival_hour timestamp_ntz, message_count long, delays binary"
+
+
+def latency_parts(messages: DataFrame) -> DataFrame:
+    """Per arrival hour: messages (re-sends included) and a sketch of their
+    delays from dropoff to receipt, in seconds."""
+    return (
         messages.withColumn("delay_seconds", seconds_between("dropoff_ts", "received_at"))
         .groupBy(F.window("received_at", "1 hour").start.alias("arrival_hour"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.percentile_approx("delay_seconds", probs, accuracy).alias("_p"),
-        )
+        .agg(F.count("*").alias("message_count"), F.kll_sketch_agg_double("delay_seconds", SKETCH_SIZE).alias("delays"))
     )
-    return out.select(
-        "arrival_hour", "message_count",
-        *[F.col("_p")[i].alias(name) for i, (_, name) in enumerate(DELAY_PERCENTILES)],
+
+
+def latency_totals(parts: DataFrame) -> DataFrame:
+    """Messages and delay percentiles per arrival hour, from any number of partial results."""
+    merged = parts.groupBy("arrival_hour").agg(
+        F.sum("message_count").alias("message_count"), F.kll_merge_agg_double("delays", SKETCH_SIZE).alias("delays")
     )
+    quantiles = [F.kll_sketch_get_quantile_double("delays", F.lit(q)).alias(name) for q, name in DELAY_PERCENTILES]
+    return merged.select("arrival_hour", "message_count", *quantiles)
 
 
 def feed_vendor_sessions(
@@ -191,34 +194,19 @@ def _streaming_sessions(messages: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def start_rollup(stream: DataFrame, location: str, checkpoint: str, available_now: bool = True):
-    """Run a streaming aggregation in update mode, each micro-batch writing
-    the touched keys into its own batch partition (replayed batches replace
-    their partition)."""
+def start_parts(
+    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], location: str, available_now: bool = True
+):
+    """Stream rows into partial results: each micro-batch writes its own
+    ``aggregate`` to a batch partition, which a replay replaces.  No state is kept."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(location)
-        )
+        replace_batch(aggregate(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), f"{location}/parts", [BATCH_COLUMN])
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{location}/_checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_rollup(spark: SparkSession, location: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The current rollup: for each key, the row of the latest micro-batch."""
-    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(location)
-    latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return (
-        rows.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select(*schema.fieldNames())
-    )
+def read_started_parts(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The partial results written so far by ``start_parts``."""
+    return read_batches(spark, f"{location}/parts", StructType.fromDDL(schema))

@@ -1,6 +1,7 @@
 """The feed streams: results do not depend on how the feed is cut into
 micro-batches, and a stopped or replayed stream ends in the same tables."""
 
+import math
 import os
 import tempfile
 
@@ -87,14 +88,29 @@ def test_ingest_survives_stop_and_replay(spark, feed_chunks):
     assert feed.read_quarantine(spark, root).count() == rejected.count()
 
 
-def test_rollup_counts_do_not_depend_on_batches(spark, feed_chunks):
-    messages = read_feed(spark, chunk_glob(feed_chunks))
-    want = rows(feed_stats.feed_arrival_latency(messages).select("arrival_hour", "message_count"))
-    loc = tempfile.mkdtemp(prefix="rollup-")
-    out = feed_stats.feed_arrival_latency(read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1))
-    feed_stats.start_rollup(out, f"{loc}/t", f"{loc}/c").awaitTermination()
-    got = feed_stats.read_rollup(spark, f"{loc}/t", ["arrival_hour"], out.schema)
-    assert rows(got.select("arrival_hour", "message_count")) == want
+def test_merged_delay_sketches(spark, feed_chunks):
+    root = tempfile.mkdtemp(prefix="latency-")
+
+    def totals():
+        stream = read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1)
+        feed_stats.start_parts(stream, feed_stats.latency_parts, root).awaitTermination()
+        parts = feed_stats.read_started_parts(spark, root, feed_stats.LATENCY_PARTS)
+        return {r.arrival_hour: r for r in feed_stats.latency_totals(parts).collect()}
+
+    delays = {}
+    for r in read_feed(spark, chunk_glob(feed_chunks)).select("received_at", "dropoff_ts").collect():
+        hour = r.received_at.replace(minute=0, second=0, microsecond=0)
+        delays.setdefault(hour, []).append((r.received_at - r.dropoff_ts).total_seconds())
+    for _ in range(2):
+        got = totals()
+        assert {hour: r.message_count for hour, r in got.items()} == {hour: len(d) for hour, d in delays.items()}
+        for hour, found in delays.items():
+            found.sort()
+            for q, name in feed_stats.DELAY_PERCENTILES:
+                want, slack = math.ceil(q * len(found)), 0.01 * len(found) + 1
+                ranks = [k + 1 for k, d in enumerate(found) if d == got[hour][name]]
+                assert ranks and ranks[0] - slack <= want <= ranks[-1] + slack
+        lose_last_commit(root)
 
 
 def test_partial_results_add_up_also_after_a_replay(spark, feed_chunks):

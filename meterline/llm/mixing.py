@@ -153,7 +153,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int =
     low = F.greatest(F.col("block") * length, "start") - F.col("start")
     high = F.least(F.col("block") * length + F.col("words"), F.col("start") + F.col("size")) - F.col("start")
     pieces = (
-        mixture_slots(targets, block_words).join(parts, ["source_rank", "block"])
+        # The planner takes the slots for few, as it sees them before they are spread out.
+        mixture_slots(targets, block_words).hint("merge").join(parts, ["source_rank", "block"])
         .select("doc_key", "source_rank", F.col("start").alias("copy"), "shard", "slot", "pass", low.alias("first"), high.alias("end"))
         .where("end > first")
     )

@@ -1,100 +1,140 @@
 """Near-equal lines across a corpus, by MinHash over character shingles.
 
-Candidates come from the characters that follow each start of a word: the
-smallest hashes of these are a line's signature, and every three of the five
-smallest form a band.  Lines that share a band are compared exactly with one of
-them, the pivot, by the short shingles at every position of the whole line;
-those unlike it go on in narrower bands, one more hash at a time, until no band
-has two of them.  All steps are DataFrame operations.
+The hashes of all shingles of a line are dealt into bins, and the smallest of
+each bin form its signature.  Lines that agree in all bins of a band are
+compared exactly, by their sets of shingles.  A band with many lines is cut into
+blocks, and every two blocks are compared in a task of their own, so that no
+pair is left out and no task holds more than two blocks.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from meterline.llm.components import connected_components
-from meterline.llm.corpus import document_key, rekeyed, stored
+from meterline.llm.corpus import document_key, rekeyed, row_batches, stored, text_slices
+from meterline.llm.textbytes import BYTE_STEP, WORD_STEP, mixed
 
-# Characters after the start of a word, for candidates, and of the shingles compared.
-START_CHARS, SHINGLE_CHARS = 8, 5
-SIGNATURE, BAND = 5, 3
+SHINGLE_CHARS = 5
+# Of two lines at the threshold, 97 in 100 share a band (1 - (1 - 0.8 ** 5) ** 9).
+BANDS, BINS_PER_BAND = 9, 5
 MIN_PERCENT = 80
-# Shingle hashes compared in one task.
-HASHES_PER_TASK = 4_000_000
+# Lines of a band compared with each other, or with as many others, in one task.
+BLOCK_LINES = 256
 
+_EMPTY = np.uint64((1 << 64) - 1)
 
-def start_hashes(line: Column) -> Column:
-    """Ascending distinct hashes of the characters after each start of a word."""
-    starts = F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(\S.{{0,{START_CHARS - 1}}}))\S+\s*"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s))))
 
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the characters at every position of each line, ignoring case, and where each line's begin.
 
-def shingle_hashes(line: Column) -> Column:
-    """Distinct hashes of the shingles at every position of a line; a shorter line is one shingle."""
-    # Four bytes a character, so that any position is reached at once.
-    wide = F.array(F.encode(F.lower(line), "UTF-32"))
-    size = 4 * SHINGLE_CHARS
-    places = lambda b: F.sequence(F.lit(1), F.greatest(F.length(b) - (size - 1), F.lit(1)), F.lit(4))
-    return F.array_distinct(F.flatten(F.transform(wide, lambda b: F.transform(places(b), lambda i: F.xxhash64(F.substring(b, i, size))))))
-
-
-def _signature(line: Column) -> Column:
-    """The smallest hashes of the starts in a line."""
-    return F.slice(start_hashes(line), 1, SIGNATURE)
-
-
-def _bands(signature: str) -> Column:
-    """Bands of a signature; a line with fewer hashes also has the narrower ones,
-    so that it meets longer and still shorter lines."""
-    band = lambda c: F.xxhash64(*(F.get(signature, F.lit(k)) for k in c))
-    full = F.array(*map(band, combinations(range(SIGNATURE), BAND)))
-    short = [F.when(F.size(signature) > c[-1], band(c)) for n in range(1, BAND + 1) for c in combinations(range(SIGNATURE - 1), n)]
-    return F.when(F.size(signature) >= SIGNATURE, full).otherwise(F.array_compact(F.array(*short)))
-
-
-def _in_shared_bands(rows: DataFrame) -> DataFrame:
-    """The rows ``line_key, band`` whose band has another line, with its smallest line as ``pivot``."""
-    shared = rows.groupBy("band").agg(F.min("line_key").alias("pivot"), F.max("line_key").alias("last")).where("pivot < last")
-    return rows.join(shared.select(rekeyed(F.col("band")).alias("b"), "pivot"), F.col("band") == F.col("b")).select("line_key", "pivot", "band")
+    A line shorter than a shingle is one shingle.  No line holds a line feed.
+    """
+    # Without lines there is nothing to hash.
+    if not lines:
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+    text = "\n".join(line.ljust(SHINGLE_CHARS, "\0") for line in lines).lower() + "\n"
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    ends = np.flatnonzero(codes == 10)
+    n = len(codes) - SHINGLE_CHARS + 1
+    hashes = np.zeros(n, np.uint64)
+    for k in range(SHINGLE_CHARS):
+        hashes *= np.uint64(BYTE_STEP)
+        hashes += codes[k : k + n]
+    whole = np.ones(len(codes), bool)
+    for k in range(SHINGLE_CHARS):
+        whole[ends - k] = False
+    lengths = np.diff(ends, prepend=-1) - SHINGLE_CHARS
+    return mixed(hashes[whole[:n]]), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One number for each line (rows) and band (columns)."""
+    hashes, first = shingle_hashes(lines)
+    bins = BANDS * BINS_PER_BAND
+    low = np.full(len(lines) * bins, _EMPTY)
+    of_line = np.repeat(np.arange(len(lines)) * bins, np.diff(first))
+    np.minimum.at(low, of_line + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64), hashes)
+    low = low.reshape(-1, bins)
+    # A bin without a shingle borrows from the next that has one, marked by the distance.
+    for k in [*range(bins - 1, -1, -1)] * 2:
+        following = low[:, (k + 1) % bins]
+        borrows = (low[:, k] == _EMPTY) & (following != _EMPTY)
+        low[borrows, k] = following[borrows] + np.uint64(WORD_STEP)
+    keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(lines), 0)
+    for k in range(BINS_PER_BAND):
+        keys = mixed(keys * np.uint64(BYTE_STEP) + low[:, k::BINS_PER_BAND])
+    return keys.view(np.int64)
+
+
+def with_bands(lines: DataFrame) -> DataFrame:
+    """The rows with ``bands``, an array of the keys of their ``line``, in its place."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "line"):
+            keys = band_keys(batch.column("line").to_pylist())
+            bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), bands], [*others, "bands"])
+
+    others = [c for c in lines.columns if c != "line"]
+    kept = lines.select(*others).schema
+    return lines.mapInArrow(sign, kept.add("bands", ArrayType(LongType())))
 
 
 def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Links ``a, b`` between lines whose shingle sets have a Jaccard similarity
     of at least ``min_percent`` percent.
 
-    ``signed`` has each distinct line once (``line_key, signature``); ``lines``
+    ``signed`` has each distinct line once (``line_key, bands``); ``lines``
     gives the texts (``line_key, line``), repeated or not.
     """
-    bands = signed.select("line_key", F.explode(_bands("signature")).alias("band"))
-    shared = stored(_in_shared_bands(bands).groupBy("line_key").agg(F.collect_set("band").alias("bands")), "shared_bands")
-    texts = lines.join(shared.select(F.col("line_key").alias("k")), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
-    live = stored(texts.select(F.col("line_key").alias("k"), "line", start_hashes(F.col("line")).alias("hashes")).join(shared, F.col("k") == F.col("line_key")).drop("k"), "shingles")
-    links, used = signed.select(F.col("line_key").alias("a"), F.col("line_key").alias("b")).limit(0), SIGNATURE
-    while left := live.agg(F.sum(F.size("hashes"))).first()[0]:
-        # The rounds shrink quickly; the last ones fit one task and need no shuffle.
-        live = live.coalesce(-(-left // HASHES_PER_TASK))
-        pairs = _in_shared_bands(live.select("line_key", F.explode("bands").alias("band"))).where("line_key != pivot")
-        both = (
-            pairs.groupBy("line_key", "pivot").agg(F.collect_set("band").alias("bands"))
-            .join(live.select(F.col("line_key").alias("k"), "line", F.get("hashes", F.lit(used)).alias("next")), F.col("line_key") == F.col("k"))
-            .join(live.select(F.col("line_key").alias("p"), F.col("line").alias("other")), F.col("pivot") == F.col("p"))
-            .withColumns({"own": shingle_hashes(F.col("line")), "others": shingle_hashes(F.col("other"))})
-            .withColumn("common", F.size(F.array_intersect("own", "others")))
-        )
-        near = 100 * F.col("common") >= min_percent * (F.size("own") + F.size("others") - F.col("common"))
-        # The next hash narrows the band; a line without one has shown all it has.
-        judged = stored(both.select(F.col("line_key").alias("a"), F.col("pivot").alias("b"), near.alias("near"), "next", "bands"), "compared_lines")
-        links = links.union(judged.where("near").select("a", "b"))
-        narrower = judged.where("not near and next is not null").select("a", F.transform("bands", lambda band: F.xxhash64(band, "next")).alias("bands"))
-        live = stored(
-            live.drop("bands").join(narrower.groupBy("a").agg(F.flatten(F.collect_list("bands")).alias("bands")), F.col("line_key") == F.col("a")).drop("a"),
-            "unlike_lines",
-        )
-        used += 1
-    return links
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in text_slices(batches, "line"):
+                hashes, first = shingle_hashes(batch.column("line").to_pylist())
+                shingles = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
+                yield from zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "block", "line_key", "bands")), shingles)
+
+        def links() -> Iterator[tuple[int, tuple]]:
+            for (band, low, high), group in itertools.groupby(rows(), lambda row: row[:3]):
+                blocks = {low: [], high: []}
+                for *_, block, key, bands, shingles in group:
+                    blocks[block].append((key, bands, shingles))
+                pairs = itertools.combinations(blocks[low], 2) if low == high else itertools.product(blocks[low], blocks[high])
+                for (a, a_bands, x), (b, b_bands, y) in pairs:
+                    # Lines that share several bands are compared in the first.
+                    if band == next(p for p, q in zip(a_bands, b_bands) if p == q) and near(x, y):
+                        yield 1, (a, b)
+
+        def near(x: np.ndarray, y: np.ndarray) -> bool:
+            if 100 * min(len(x), len(y)) < min_percent * max(len(x), len(y)):
+                return False
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            return 100 * common >= min_percent * (len(x) + len(y) - common)
+
+        return row_batches(links(), pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    each = signed.select("line_key", "bands", F.explode("bands").alias("band"))
+    sizes = stored(each.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
+    shared = stored(each.join(sizes.select(rekeyed(F.col("band")).alias("b"), "size"), F.col("band") == F.col("b")).drop("b"), "lines_in_shared_bands")
+    keys = stored(shared.select("line_key").distinct(), "compared_lines")
+    texts = lines.join(keys.select(F.col("line_key").alias("k")), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
+    n_blocks = F.ceil(F.col("size") / BLOCK_LINES)
+    placed = shared.withColumn("block", F.pmod(F.xxhash64("line_key"), n_blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+    return (
+        placed.join(texts.select(F.col("line_key").alias("k"), "line"), F.col("line_key") == F.col("k"))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "line_key", "bands", "line")
+        .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+        .mapInArrow(compare, "a long, b long")
+    )
 
 
 def deduplicate_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, text: str = "text") -> DataFrame:
@@ -107,10 +147,10 @@ def deduplicate_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, text: str
     """
     rows = docs.select(document_key("doc_id", text).alias("doc_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     each = rows.select("doc_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
-    places = stored(each.select("line_key", "doc_id", "doc_key", "place", _signature(F.col("line")).alias("signature")), "line_places")
+    places = stored(with_bands(each.select("line_key", "doc_id", "doc_key", "place", "line")), "line_places")
     order = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "doc_key", "place")
-    placed = stored(places.groupBy("line_key").agg(F.min(order).alias("first"), F.count("*").alias("uses"), F.first("signature").alias("signature")), "lines")
-    groups = stored(connected_components(near_lines(placed.select("line_key", "signature"), each.select("line_key", "line"), min_percent)), "line_groups")
+    placed = stored(places.groupBy("line_key").agg(F.min(order).alias("first"), F.count("*").alias("uses"), F.first("bands").alias("bands")), "lines")
+    groups = stored(connected_components(near_lines(placed.select("line_key", "bands"), each.select("line_key", "line"), min_percent)), "line_groups")
     rooted = placed.select(rekeyed(F.col("line_key")).alias("line_key"), "first", "uses").join(groups, F.col("line_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line_key"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("uses").alias("total")).where("total > 1").select(rekeyed(F.col("root")).alias("r"), "kept")
     repeated = stored(rooted.join(firsts, F.col("root") == F.col("r")).select(F.col("line_key").alias("k"), F.col("kept.doc_key").alias("kept_doc"), F.col("kept.place").alias("kept_place")), "repeated_lines")

@@ -19,14 +19,14 @@ BYTE_STEP = 0x9E3779B97F4A7C15
 WORD_STEP = 0xD1B54A32D192ED03
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit numbers over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_CODES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_STEP))
+BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_STEP))
 
 
 class _Powers:
@@ -122,7 +122,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         begin = starts[at:to] - low
         out[at:to] = (sums[ends[at:to] - low] - sums[begin]) * inverse[begin]
         at = to
-    return _mixed(out)
+    return mixed(out)
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -133,4 +133,4 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     powers, inverse = _WORD_POWERS.upto(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
-    return _mixed((sums[length:] - sums[:-length]) * inverse[:n])
+    return mixed((sums[length:] - sums[:-length]) * inverse[:n])

@@ -1,48 +1,92 @@
-"""Kept lines against plain comparison of every pair of lines."""
+"""Kept lines against plain comparison of every pair of lines.  All lines are made up for the test."""
 
 import random
-import re
 
-from meterline.llm.fuzzy_lines import deduplicate_lines
+import pytest
+
+from meterline.llm import fuzzy_lines
+from meterline.llm.fuzzy_lines import deduplicate_lines, near_lines, with_bands
 
 SCHEMA = "doc_id long, text string, line string, place int"
 
 
 def shingles(line):
     low = line.lower()
-    return {low[m.start() : m.start() + 16] for m in re.finditer(r"(?<!\S)\S", low)}
+    return {low[i : i + 5] for i in range(max(1, len(low) - 4))}
+
+
+def similarity(a, b):
+    return len(a & b) / len(a | b)
+
+
+def changed(rng, line, marks="#*+~"):
+    """The line with single characters replaced, near its threshold of similarity."""
+    own, chars = shingles(line), list(line)
+    while True:
+        at = rng.randrange(len(chars))
+        before, chars[at] = chars[at], rng.choice(marks)
+        if similarity(own, shingles("".join(chars))) < 0.8:
+            chars[at] = before
+            return "".join(chars)
+
 
+def made_up_lines(kind, rng):
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvwz") for _ in range(rng.randrange(2, 10)))
+    if kind == "unspaced":
+        return ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(rng.randrange(40, 80))) for _ in range(150)]
+    if kind == "short":
+        return [" ".join(word() for _ in range(rng.randrange(8, 16))) for _ in range(150)]
+    shared = " ".join(word() for _ in range(18))
+    return [f"{shared} {' '.join(word() for _ in range(10))}" for _ in range(150)]
 
-def test_lines(spark):
+
+@pytest.mark.parametrize("kind", ["unspaced", "short", "boilerplate"])
+def test_links_are_those_of_plain_comparison(spark, monkeypatch, kind):
+    # Bands then are cut into several blocks.
+    monkeypatch.setattr(fuzzy_lines, "BLOCK_LINES", 16)
+    rng = random.Random(6)
+    lines = made_up_lines(kind, rng)
+    lines += [changed(rng, line) for line in lines]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_key long, line string")
+    found = {(min(r.a, r.b), max(r.a, r.b)) for r in near_lines(with_bands(rows), rows).collect()}
+    sets = [shingles(line) for line in lines]
+    want = {(i, k) for i in range(len(lines)) for k in range(i + 1, len(lines)) if similarity(sets[i], sets[k]) >= 0.8}
+    assert len(want) >= 150 and found <= want
+    assert len(found) >= 0.9 * len(want)
+
+
+def test_kept_lines(spark):
     rng = random.Random(2)
-    some = lambda n: " ".join(rng.choice("abcdefg") * 3 + str(rng.randrange(900)) for _ in range(n))
-    base = [some(60) for _ in range(6)]
-    passage = some(30)
-    lines = [" ".join(w if i != at else "Changed" for i, w in enumerate(b.split())) for b in base for at in range(0, 60, 12)]
-    lines += base + [some(20) + " " + passage + " " + some(20) for _ in range(40)] + ["short", "Short", "short one", "", "   "]
+    base = made_up_lines("short", rng)[:40]
+    copies = [changed(rng, line) for line in base for _ in range(3)]
+    lines = base + copies + ["short", "Short", "shorter", "x", "", "   "]
     rows = [(i, "\n".join(rng.sample(lines, 6)), "clash", 1) for i in range(60)] + [(80, None, "clash", 1), (81, "", "clash", 1), (None, base[0], "clash", 1)]
-    rows.append(rows[7])
+    rows += [rows[7], (90, base[0], "clash", 1), (91, "字" * 50_000, "clash", 1)]
     got = {r.doc_id: r for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    kept, missed, total = [], 0, 0
+    # Groups of lines that are linked, directly or through others.
+    group = {line: line for line in lines}
+    for a in lines:
+        for b in lines:
+            if a.strip() and b.strip() and similarity(shingles(a), shingles(b)) >= 0.8:
+                old, new = group[a], group[b]
+                group = {line: new if g == old else g for line, g in group.items()}
+    seen, missed, repeated = set(), 0, 0
     for i, text, *_ in sorted(rows[:60]):
-        left = []
+        left = got[i].kept_text.split("\n")
+        assert got[i].n_lines == sum(bool(line.strip()) for line in text.split("\n"))
         for line in text.split("\n"):
-            if not line.strip():
-                left.append(line)
-                continue
-            total += 1
-            own = shingles(line)
-            if any(len(own & k) >= 0.8 * len(own | k) for k in kept):
-                missed += line in got[i].kept_text.split("\n")
+            if not line.strip() or group[line] not in seen:
+                assert line in left
             else:
-                assert line in got[i].kept_text.split("\n")
-            kept.append(own)
-    assert missed <= 0.02 * total
-    assert got[80].kept_text is None and got[81].kept_text == "" and got[None].n_removed == 1
+                repeated += 1
+                missed += line in left
+            seen.add(group[line])
+    # A pair at the threshold is missed now and then.
+    assert repeated > 100 and missed <= 0.05 * repeated
+    assert got[80].kept_text is None and got[81].kept_text == "" and got[None].n_removed == 1 and got[91].n_removed == 0
 
 
-def test_whole_lines_are_compared(spark):
-    # All lines are made up for the test.
+def test_different_lines_stay(spark):
     different = [
         "https://example.com/docs/page-one", "https://example.com/news/other",
         "今天的天气非常好我们一起去公园里散步吧然后回家吃晚饭", "今天的天气非常好我们一起去公园里散步但是忘记带上雨伞和帽子",
@@ -54,11 +98,5 @@ def test_whole_lines_are_compared(spark):
     assert got == {i: int(i == len(rows) - 1) for i in range(len(rows))}
 
 
-def test_short_lines_meet_longer_ones(spark):
-    rows = [(i, line, line, 1) for i, line in enumerate(["alpha beta gamma delta", "new alpha beta gamma delta", "internationalisation considerations", "an internationalisation considerations"])]
-    got = {r.doc_id: r.n_removed for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {0: 0, 1: 1, 2: 0, 3: 1}
-
-
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -74,8 +74,8 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def with_bands(lines: DataFrame) -> DataFrame:
-    """The rows with ``bands``, an array of the keys of their ``line``, in its place."""
+def with_bands(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """The rows with ``bands``, an array of the keys of their ``line``, in its place or beside it."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "line"):
@@ -83,7 +83,7 @@ def with_bands(lines: DataFrame) -> DataFrame:
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), bands], [*others, "bands"])
 
-    others = [c for c in lines.columns if c != "line"]
+    others = [c for c in lines.columns if c != "line" or keep_line]
     kept = lines.select(*others).schema
     return lines.mapInArrow(sign, kept.add("bands", ArrayType(LongType())))
 
@@ -122,15 +122,15 @@ def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCE
 
         return row_batches(links(), pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    each = signed.select("line_key", "bands", F.explode("bands").alias("band"))
+    each = signed.select("line_key", F.explode("bands").alias("band"))
     sizes = stored(each.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
     shared = stored(each.join(sizes.select(rekeyed(F.col("band")).alias("b"), "size"), F.col("band") == F.col("b")).drop("b"), "lines_in_shared_bands")
-    keys = stored(shared.select("line_key").distinct(), "compared_lines")
-    texts = lines.join(keys.select(F.col("line_key").alias("k")), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
+    keys = stored(shared.select(F.col("line_key").alias("k")).distinct(), "compared_lines")
+    texts = lines.join(keys, F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
     n_blocks = F.ceil(F.col("size") / BLOCK_LINES)
     placed = shared.withColumn("block", F.pmod(F.xxhash64("line_key"), n_blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
     return (
-        placed.join(texts.select(F.col("line_key").alias("k"), "line"), F.col("line_key") == F.col("k"))
+        placed.join(with_bands(texts.select(F.col("line_key").alias("k"), "line"), keep_line=True), F.col("line_key") == F.col("k"))
         .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "line_key", "bands", "line")
         .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
         .mapInArrow(compare, "a long, b long")

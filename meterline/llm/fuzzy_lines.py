@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, LongType
 from meterline.llm.components import connected_components
 from meterline.llm.corpus import document_key, rekeyed, row_batches, stored, text_slices
 from meterline.llm.textbytes import BYTE_STEP, WORD_STEP, mixed
+from meterline.session import bounded_broadcast
 
 SHINGLE_CHARS = 5
 # Of two lines at the threshold, 97 in 100 share a band (1 - (1 - 0.8 ** 5) ** 9).
@@ -126,7 +127,8 @@ def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCE
     sizes = stored(each.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
     shared = stored(each.join(sizes.select(rekeyed(F.col("band")).alias("b"), "size"), F.col("band") == F.col("b")).drop("b"), "lines_in_shared_bands")
     keys = stored(shared.select(F.col("line_key").alias("k")).distinct(), "compared_lines")
-    texts = lines.join(keys, F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
+    # As long as the keys fit every task, only the texts to be compared are shuffled.
+    texts = lines.join(bounded_broadcast(keys), F.col("line_key") == F.col("k"), "left_semi").dropDuplicates(["line_key"])
     n_blocks = F.ceil(F.col("size") / BLOCK_LINES)
     placed = shared.withColumn("block", F.pmod(F.xxhash64("line_key"), n_blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
     return (

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -89,10 +90,38 @@ def with_bands(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return lines.mapInArrow(sign, kept.add("bands", ArrayType(LongType())))
 
 
+class _Line:
+    """A line to be compared, with what it has been linked to so far."""
+
+    def __init__(self, key: int, bands: list[int], hashes: np.ndarray):
+        self.key, self.bands, self.hashes, self.linked_to = key, bands, hashes, None
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        return np.unique(self.hashes)
+
+    def root(self) -> _Line:
+        line = self
+        while line.linked_to:
+            if line.linked_to.linked_to:
+                line.linked_to = line.linked_to.linked_to
+            line = line.linked_to
+        return line
+
+    def near(self, other: _Line, min_percent: int) -> bool:
+        x, y = len(self.shingles), len(other.shingles)
+        if 100 * min(x, y) < min_percent * max(x, y):
+            return False
+        common = len(np.intersect1d(self.shingles, other.shingles, assume_unique=True))
+        return 100 * common >= min_percent * (x + y - common)
+
+
 def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Links ``a, b`` between lines whose shingle sets have a Jaccard similarity
     of at least ``min_percent`` percent.
 
+    Where several such lines share a band, there are only as many links as it
+    takes to connect them.
     ``signed`` has each distinct line once (``line_key, bands``); ``lines``
     gives the texts (``line_key, line``), repeated or not.
     """
@@ -101,25 +130,19 @@ def near_lines(signed: DataFrame, lines: DataFrame, min_percent: int = MIN_PERCE
         def rows() -> Iterator[tuple]:
             for batch in text_slices(batches, "line"):
                 hashes, first = shingle_hashes(batch.column("line").to_pylist())
-                shingles = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
-                yield from zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "block", "line_key", "bands")), shingles)
+                lines = (_Line(*keys, hashes[a:b]) for *keys, a, b in zip(*(batch.column(c).to_pylist() for c in ("line_key", "bands")), first, first[1:]))
+                yield from zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "block")), lines)
 
         def links() -> Iterator[tuple[int, tuple]]:
             for (band, low, high), group in itertools.groupby(rows(), lambda row: row[:3]):
                 blocks = {low: [], high: []}
-                for *_, block, key, bands, shingles in group:
-                    blocks[block].append((key, bands, shingles))
-                pairs = itertools.combinations(blocks[low], 2) if low == high else itertools.product(blocks[low], blocks[high])
-                for (a, a_bands, x), (b, b_bands, y) in pairs:
-                    # Lines that share several bands are compared in the first.
-                    if band == next(p for p, q in zip(a_bands, b_bands) if p == q) and near(x, y):
-                        yield 1, (a, b)
-
-        def near(x: np.ndarray, y: np.ndarray) -> bool:
-            if 100 * min(len(x), len(y)) < min_percent * max(len(x), len(y)):
-                return False
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= min_percent * (len(x) + len(y) - common)
+                for *_, block, line in group:
+                    blocks[block].append(line)
+                for a, b in itertools.combinations(blocks[low], 2) if low == high else itertools.product(blocks[low], blocks[high]):
+                    # Lines that share several bands are compared in the first, and linked ones not at all.
+                    if band == next(p for p, q in zip(a.bands, b.bands) if p == q) and a.root() is not b.root() and a.near(b, min_percent):
+                        a.root().linked_to = b.root()
+                        yield 1, (a.key, b.key)
 
         return row_batches(links(), pa.schema({"a": pa.int64(), "b": pa.int64()}))
 

@@ -48,11 +48,14 @@ def test_links_are_those_of_plain_comparison(spark, monkeypatch, kind):
     lines = made_up_lines(kind, rng)
     lines += [changed(rng, line) for line in lines]
     rows = spark.createDataFrame(list(enumerate(lines)), "line_key long, line string")
-    found = {(min(r.a, r.b), max(r.a, r.b)) for r in near_lines(with_bands(rows), rows).collect()}
+    links = [(r.a, r.b) for r in near_lines(with_bands(rows), rows).collect()]
     sets = [shingles(line) for line in lines]
     want = {(i, k) for i in range(len(lines)) for k in range(i + 1, len(lines)) if similarity(sets[i], sets[k]) >= 0.8}
-    assert len(want) >= 150 and found <= want
-    assert len(found) >= 0.9 * len(want)
+    assert len(want) >= 150 and {(min(pair), max(pair)) for pair in links} <= want
+    group = list(range(len(lines)))
+    for a, b in links:
+        group = [group[b] if g == group[a] else g for g in group]
+    assert sum(group[i] == group[k] for i, k in want) >= 0.9 * len(want)
 
 
 def test_kept_lines(spark):

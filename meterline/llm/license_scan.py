@@ -81,10 +81,14 @@ def scan_licenses(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     above = F.regexp_replace("path", "/?[^/]*$", "")
     seen = stored(
         files.select(
-            "path", F.xxhash64("path", "text").alias("key"), above.alias("directory"), whole.alias("whole"), F.when(whole, F.col("text")).otherwise(lines).alias("notice")
+            "path", F.xxhash64("path", "text").alias("key"), above.alias("directory"), whole.alias("whole"), F.when(whole, F.array("text", lines)).otherwise(F.array(lines)).alias("notices")
         ), "notices",
     )
-    matched = stored(match_notices(seen.where("notice != ''").select("key", "notice").distinct(), min_similarity), "licences")
+    # A licence file is matched as a whole and by its notice alone; the better match counts.
+    each = seen.select(F.col("key").alias("file"), F.explode("notices").alias("notice")).where("notice != ''").distinct().withColumn("key", F.xxhash64("file", "notice"))
+    best = F.max(F.struct("similarity", "licence"))
+    found = match_notices(each.select("key", "notice"), min_similarity).join(each.select("key", "file"), "key").groupBy("file").agg(best.alias("best"))
+    matched = stored(found.select(F.col("file").alias("key"), "best.licence", "best.similarity"), "licences")
     own = seen.select("path", "key", "directory", "whole").join(matched.withColumnRenamed("key", "k"), F.col("key") == F.col("k"), "left").drop("k")
     granted = own.where("whole and licence is not null and directory is not null").groupBy(F.col("directory").alias("giver")).agg(F.max(F.struct("similarity", "licence")).alias("gift"))
     # Each directory once, with all directories above it, down from the top.

@@ -24,5 +24,12 @@ def test_tree(spark):
     }
 
 
+def test_licence_file_with_other_text(spark):
+    other = "This folder holds the source of the program and the data that it needs for the tests of version 2 and 3.\n" * 20
+    rows = [("a/LICENSE", f"{other}Licensed under the Apache License, Version 2.0.\n{other}", "x"), ("a/one.py", "x", "x")]
+    got = {r.path: r.licence for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {"a/LICENSE": "Apache-2.0", "a/one.py": "Apache-2.0"}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -82,13 +82,7 @@ def week_start(date: Column) -> Column:
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def ntz_to_instant(col: str) -> Column:
-    """Read a wall-clock (zone-less) timestamp as the UTC instant with the same
-    digits, without depending on the session time zone.  Needed where Spark
-    requires an instant, such as a streaming watermark."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {col})"))
-
-
 def instant_to_ntz(col: str) -> Column:
-    """Inverse of ``ntz_to_instant``."""
+    """The wall-clock (zone-less) time with the digits that an instant has in
+    UTC, without depending on the session time zone."""
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({col}), {_EPOCH_NTZ})")

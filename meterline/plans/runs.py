@@ -399,15 +399,13 @@ def run_feed_arrival_latency(spark: SparkSession, data_dir: str, location: str |
     return feed_stats.latency_totals(feed_stats.read_started_parts(spark, location, feed_stats.LATENCY_PARTS))
 
 
-def run_feed_vendor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor feed sessions over every message received so far.
-
-    Run as a batch over the feed: a streaming session window can only emit a
-    session once the watermark has passed its end, so the trailing session of
-    each vendor would stay open in a replay.  ``feed_vendor_sessions`` also
-    runs on a stream (append mode with a watermark) for live use.
-    """
-    return feed_stats.feed_vendor_sessions(read_feed(spark, table_path(data_dir, FEED)))
+def run_feed_vendor_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stream the feed into slices of vendor activity, and join them into the
+    sessions of every message received so far, open ones included."""
+    location = location or fresh_location(spark, "feed_vendor_sessions")
+    stream = read_feed_stream(spark, exact_glob(table_path(data_dir, FEED)))
+    feed_stats.start_parts(stream, feed_stats.session_parts, location).awaitTermination()
+    return feed_stats.session_totals(feed_stats.read_started_parts(spark, location, feed_stats.SESSION_PARTS))
 
 
 # --- Maintained tables -------------------------------------------------------------------

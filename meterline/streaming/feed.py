@@ -3,12 +3,11 @@ append them to a date-partitioned trips table exactly once.
 
 Design:
 
-* **Deduplication** is a streaming aggregation keyed by ``msg_id`` in update
-  mode: the state keeps, per message id, the earliest copy (``min_by`` over
-  ``received_at`` then ``feed_offset``) and the timestamps of the first and
-  the latest micro-batch that carried the id.  A micro-batch passes on only
-  the ids it saw first, so each message is emitted once.  The stream arrives
-  in ``received_at`` order, so a later micro-batch never holds an earlier
+* **Deduplication** keeps nothing but message ids as state: the stream of ids
+  is deduplicated, and each micro-batch receives its messages together with
+  the ids never seen before.  Of those it takes the earliest copy
+  (``received_at``, then ``feed_offset``).  The stream arrives in
+  ``received_at`` order, so a later micro-batch never holds an earlier
   copy and the result does not depend on how the stream is split.  All of it
   runs in the JVM; use the RocksDB state store provider for large feeds.
 * **Writes** happen in ``foreachBatch``.  Every table is partitioned by the
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -45,6 +44,7 @@ from meterline.sources.trips import read_feed_stream
 LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 2 * 3600
 BATCH_COLUMN = "feed_batch"
+NEW_ID = "new_id"
 
 # Columns of the ingested trips table, in order.
 INGESTED_COLUMNS = (
@@ -55,29 +55,31 @@ LATE_COLUMNS = FEED_SCHEMA.fieldNames() + ["lateness_seconds"]
 
 def first_copies(messages: DataFrame) -> DataFrame:
     """One row per ``msg_id``: the copy with the earliest ``received_at``
-    (ties: smallest ``feed_offset``).  On a stream, run the result in update
-    output mode; each id is emitted by the micro-batch that first carries it."""
-    if not messages.isStreaming:
-        return first_copies_batch(messages)
-    cols = messages.columns
-    # current_timestamp() is the micro-batch's own timestamp, restored from
-    # the offset log when a batch is replayed.
-    stamped = messages.withColumn("_batch_at", F.current_timestamp())
-    seen = stamped.groupBy("msg_id").agg(
-        F.min_by(F.struct(*cols), F.struct("received_at", "feed_offset")).alias("_m"),
-        F.min("_batch_at").alias("_first_batch"),
-        F.max("_batch_at").alias("_this_batch"),
-    )
-    return seen.where(F.col("_first_batch") == F.col("_this_batch")).select("_m.*").select(*cols)
+    (ties: smallest ``feed_offset``).
+
+    The aggregation combines map-side, so a message re-sent very many times
+    costs one partial row per task."""
+    return _earliest(messages).select("_m.*")
+
+
+def _earliest(messages: DataFrame, *more: Column, among: Column | None = None) -> DataFrame:
+    copy = F.struct(*[c for c in messages.columns if c != NEW_ID])
+    order = F.struct("received_at", "feed_offset")
+    order = order if among is None else F.when(among, order)
+    return messages.groupBy("msg_id").agg(F.min_by(copy, order).alias("_m"), *more)
+
+
+def with_new_ids(messages: DataFrame) -> DataFrame:
+    """A stream's messages and, as rows of their own marked ``new_id``, the ids
+    that no earlier micro-batch held.  The ids are all that is kept as state."""
+    ids = messages.select("msg_id").dropDuplicates(["msg_id"]).withColumn(NEW_ID, F.lit(True))
+    return messages.withColumn(NEW_ID, F.lit(False)).unionByName(ids, allowMissingColumns=True)
 
 
-def first_copies_batch(messages: DataFrame) -> DataFrame:
-    """Batch form of ``first_copies``: a min-by aggregation per message id,
-    which combines map-side, so a message re-sent very many times costs one
-    partial row per task."""
-    cols = messages.columns
-    best = F.min_by(F.struct(*cols), F.struct("received_at", "feed_offset"))
-    return messages.groupBy("msg_id").agg(best.alias("_m")).select("_m.*").select(*cols)
+def first_copies_in_batch(batch: DataFrame) -> DataFrame:
+    """The first copy of each message that is new in a micro-batch of ``with_new_ids``."""
+    found = _earliest(batch, F.max(NEW_ID).alias(NEW_ID), among=~F.col(NEW_ID))
+    return found.where(NEW_ID).select("_m.*")
 
 
 def seconds_between(start: str, end: str):
@@ -153,10 +155,10 @@ def start_feed_ingest(
     accepted trips in the same way instead of the table that ``root`` has for them.
     """
     where = FeedLocations(root)
-    deduped = first_copies(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    messages = with_new_ids(read_feed_stream(spark, feed_path, max_files_per_trigger))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_batch(received: DataFrame, batch_id: int) -> None:
+        batch = first_copies_in_batch(received).persist()
         try:
             tag = F.lit(batch_id).cast("bigint")
             kept, rejected = route_feed_trips(batch, zones)
@@ -174,8 +176,7 @@ def start_feed_ingest(
             batch.unpersist()
 
     writer = (
-        deduped.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        messages.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", where.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -199,15 +200,14 @@ def start_feed_dedup(
 ):
     """Stream deduplicated messages into a table at ``location`` (one batch
     partition per micro-batch, replaced when a batch is replayed)."""
-    deduped = first_copies(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    messages = with_new_ids(read_feed_stream(spark, feed_path, max_files_per_trigger))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(received: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint")
-        replace_batch(batch.withColumn(BATCH_COLUMN, tag), f"{location}/messages", [BATCH_COLUMN])
+        replace_batch(first_copies_in_batch(received).withColumn(BATCH_COLUMN, tag), f"{location}/messages", [BATCH_COLUMN])
 
     writer = (
-        deduped.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        messages.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{location}/_checkpoint")
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()

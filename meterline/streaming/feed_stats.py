@@ -11,6 +11,7 @@ partial results, so no trip counts twice, and no state is kept.
 
 Percentiles can't be added up, but quantile sketches can be merged: every
 micro-batch writes one for each hour it touched, and readers merge them.
+Vendor sessions are joined on reading as well, from short slices of time.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.functions.features import instant_to_ntz, ntz_to_instant
 from meterline.streaming.feed import BATCH_COLUMN, LATE_AFTER, read_batches, replace_batch, seconds_between
 
 # Size of the delay sketches.  Ranks are off by about 0.1% of the messages, and exact while an hour has fewer.
@@ -29,8 +29,6 @@ SKETCH_SIZE = 4_096
 DELAY_PERCENTILES = ((0.50, "p50_delay"), (0.95, "p95_delay"), (0.99, "p99_delay"))
 # Silence that ends a vendor's feed session.
 SESSION_GAP_SECONDS = 10 * 60
-# Arrival-time slices in which sessions are first formed in parallel.
-SESSION_BUCKET_SECONDS = 60 * 60
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -121,76 +119,43 @@ def latency_totals(parts: DataFrame) -> DataFrame:
     return merged.select("arrival_hour", "message_count", *quantiles)
 
 
-def feed_vendor_sessions(
-    messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = SESSION_BUCKET_SECONDS
-) -> DataFrame:
-    """Sessions of each vendor's messages: a silence of ``gap_seconds`` or
-    more starts a new session; a session ends that long after its last message.
-
-    On a batch the work is split so that no vendor is sorted in one task:
-    sessions are first formed inside each (vendor, ``bucket`` of arrival
-    time), in parallel; then the session pieces, a few per bucket, are joined
-    across bucket edges where the silence between them is shorter than the
-    gap.  On a stream Spark's session window is used (append mode with a
-    watermark), which emits a session once the watermark passes its end.
-    """
-    if messages.isStreaming:
-        return _streaming_sessions(messages, gap_seconds)
-    gap_us = F.lit(gap_seconds * 1_000_000)
-    bucket_us = F.lit(bucket_seconds * 1_000_000)
-    timed = messages.select(
-        "vendor_id", F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, received_at)").alias("_us")
-    ).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
-
-    def numbered(df, keys, at, prev_end):
-        order = Window.partitionBy(*keys).orderBy(at)
-        starts = F.when(
-            F.lag(prev_end).over(order).isNull() | (F.col(at) - F.lag(prev_end).over(order) >= gap_us), 1
-        ).otherwise(0)
-        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn("_starts", starts).withColumn("_sid", F.sum("_starts").over(running))
-
-    pieces = (
-        numbered(timed, ["vendor_id", "_bucket"], "_us", "_us")
-        .groupBy("vendor_id", "_bucket", "_sid")
-        .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count("*").alias("_n"))
-    )
-    sessions = (
-        numbered(pieces, ["vendor_id"], "_first", "_last")
-        .groupBy("vendor_id", "_sid")
-        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("message_count"))
-    )
-    return sessions.select(
-        "vendor_id",
-        _from_micros(F.col("_first")).alias("session_start"),
-        _from_micros(F.col("_last") + gap_us).alias("session_end"),
-        "message_count",
-    )
+SESSION_PARTS = "vendor_id long, slice long, first_at timestamp_ntz, last_at timestamp_ntz, message_count long"
 
 
-def _from_micros(us):
-    """Wall-clock timestamp ``us`` microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", us, F.expr(_EPOCH_NTZ))
+def session_parts(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per vendor and slice of arrival time: the first and last message and their number.
 
+    A slice is as long as the silence that ends a session, so its messages
+    always belong together and need no sorting."""
+    at = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, received_at)")
+    return messages.groupBy("vendor_id", (at - F.pmod(at, F.lit(gap_seconds * 1_000_000))).alias("slice")).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("message_count")
+    )
 
-def _streaming_sessions(messages: DataFrame, gap_seconds: int) -> DataFrame:
-    # Session windows need an instant (a streaming watermark does too); the
-    # wall-clock times are read as UTC instants and converted back.  Spark
-    # joins sessions that merely touch, so the window gap is one microsecond
-    # short of the silence that splits sessions, and the end is restored.
-    gap_us = gap_seconds * 1_000_000 - 1
-    timed = messages.withColumn("_at", ntz_to_instant("received_at")).withWatermark(
-        "_at", f"{gap_seconds} seconds"
+
+def session_totals(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each vendor's messages, from any number of partial results.
+
+    A silence of ``gap_seconds`` or more starts a new session; a session ends
+    that long after its last message.  The latest session of a vendor is
+    included as it stands and may still grow.  A vendor has at most one row
+    per slice to sort, however many messages it sends."""
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    slices = parts.groupBy("vendor_id", "slice").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("message_count").alias("message_count")
     )
+    order = Window.partitionBy("vendor_id").orderBy("slice")
+    starts = F.coalesce(F.col("first_at") >= F.lag("last_at").over(order) + gap, F.lit(True))
     return (
-        timed.groupBy("vendor_id", F.session_window("_at", f"{gap_us} microseconds").alias("s"))
-        .agg(F.count("*").alias("message_count"))
-        .select(
-            "vendor_id",
-            instant_to_ntz("s.start").alias("session_start"),
-            F.timestamp_add("MICROSECOND", F.lit(1), instant_to_ntz("s.end")).alias("session_end"),
-            "message_count",
+        slices.withColumn("starts", starts.cast("int"))
+        .withColumn("session", F.sum("starts").over(order))
+        .groupBy("vendor_id", "session")
+        .agg(
+            F.min("first_at").alias("session_start"),
+            (F.max("last_at") + gap).alias("session_end"),
+            F.sum("message_count").alias("message_count"),
         )
+        .drop("session")
     )
 
 

@@ -1,6 +1,7 @@
 """The feed streams: results do not depend on how the feed is cut into
 micro-batches, and a stopped or replayed stream ends in the same tables."""
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -141,7 +142,7 @@ def test_sessions_split_on_ten_minute_silences(spark):
         "vendor_id", F.to_timestamp_ntz("received_at").alias("received_at")
     )
     got = [(str(r.session_start), str(r.session_end), r.message_count)
-           for r in feed_stats.feed_vendor_sessions(df).orderBy("session_start").collect()]
+           for r in feed_stats.session_totals(feed_stats.session_parts(df)).orderBy("session_start").collect()]
     # 9:59 joins the session; exactly 10:00 and 10:01 of silence start new ones
     assert got == [
         ("2023-07-01 00:00:00", "2023-07-01 00:19:59", 2),
@@ -150,29 +151,45 @@ def test_sessions_split_on_ten_minute_silences(spark):
     ]
 
 
-def test_sessions_do_not_depend_on_bucket_size(spark):
+def plain_sessions(messages, gap):
+    """Sessions found by going through each vendor's sorted arrival times."""
+    times = {}
+    for r in messages.select("vendor_id", "received_at").collect():
+        times.setdefault(r.vendor_id, []).append(r.received_at)
+    found = []
+    for vendor, arrivals in times.items():
+        arrivals.sort()
+        runs_ = [[arrivals[0]]]
+        for before, at in zip(arrivals, arrivals[1:]):
+            if at - before >= gap:
+                runs_.append([])
+            runs_[-1].append(at)
+        found += [(vendor, run[0], run[-1] + gap, len(run)) for run in runs_]
+    return normalise(found)
+
+
+@pytest.mark.parametrize("gap", [7, 600, 90_000])
+def test_sessions_match_a_plain_search(spark, gap):
     messages = read_feed(spark, os.path.join(sf_dir("odd"), "trip_feed.parquet"))
-    hourly = rows(feed_stats.feed_vendor_sessions(messages))
-    fine = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=60))
-    coarse = rows(feed_stats.feed_vendor_sessions(messages, bucket_seconds=7 * 24 * 3600))
-    assert hourly == fine == coarse
-
-
-def test_streaming_sessions_match_batch(spark, feed_chunks):
-    loc = tempfile.mkdtemp(prefix="sessions-")
-    stream = read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1)
-    query = (
-        feed_stats.feed_vendor_sessions(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{loc}/c")
-        .trigger(availableNow=True)
-        .start(f"{loc}/t")
-    )
-    query.awaitTermination()
-    streamed = rows(spark.read.parquet(f"{loc}/t"))
-    batch = rows(feed_stats.feed_vendor_sessions(read_feed(spark, chunk_glob(feed_chunks))))
-    # Append mode emits a session once the watermark passes its end, so the
-    # last open session of each vendor is still pending; all others agree.
-    vendors = read_feed(spark, chunk_glob(feed_chunks)).select("vendor_id").distinct().count()
-    assert not (streamed - batch)
-    assert len(batch - streamed) <= vendors
+    sessions = feed_stats.session_totals(feed_stats.session_parts(messages, gap), gap)
+    assert rows(sessions) == plain_sessions(messages, dt.timedelta(seconds=gap))
+
+
+def test_streamed_sessions_are_whole_also_after_a_replay(spark, feed_chunks):
+    root = tempfile.mkdtemp(prefix="sessions-")
+    want = plain_sessions(read_feed(spark, chunk_glob(feed_chunks)), dt.timedelta(minutes=10))
+    for _ in range(2):
+        stream = read_feed_stream(spark, chunk_glob(feed_chunks), max_files_per_trigger=1)
+        feed_stats.start_parts(stream, feed_stats.session_parts, root).awaitTermination()
+        parts = feed_stats.read_started_parts(spark, root, feed_stats.SESSION_PARTS)
+        assert rows(feed_stats.session_totals(parts)) == want
+        lose_last_commit(root)
+
+
+def test_dedup_keeps_only_ids_as_state(spark, feed_chunks):
+    out = tempfile.mkdtemp(prefix="dedup-state-")
+    feed.start_feed_dedup(spark, chunk_glob(feed_chunks), out, max_files_per_trigger=1).awaitTermination()
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert state.select("key.*").columns == ["msg_id"]
+    assert all(value is None or not any(value) for (value,) in state.select("value").distinct().collect())
+    assert state.count() == feed.read_deduped(spark, out).count()

@@ -165,11 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = LEARN_DOCUMENTS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    # Long texts are cut to a few stretches from all over them, so that the sample stays small.
-    size, stretch = F.length("text"), LEARN_CHUNKS * CHUNK
-    parts = [F.substring("text", (1 + F.floor((size - stretch) * k / 3)).cast("int"), F.lit(stretch)) for k in range(4)]
-    text = F.when(size <= 4 * stretch, F.col("text")).otherwise(F.concat(*parts))
-    found = sorted((r.doc_id, r.quality, bytes(r.text)) for r in rows.select("doc_id", "quality", text.alias("text")).collect())
+    found = sorted((r.doc_id, r.quality, bytes(r.text)) for r in rows.collect())
     answers = np.array([q for _, q, _ in found], np.float32)
     if len(set(answers.tolist())) < 2:
         return counts.get(1, 0) / sum(counts.values()) if counts else 0.5
@@ -185,7 +181,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text") -> Da
 
     The score is the probability of label 1, from the bytes of the whole
     text alone.  NULL and empty texts are scored as empty texts; repeated
-    rows get equal scores; an empty table gives no rows.
+    rows get equal scores but for rounding; an empty table gives no rows.
     """
     network = train(docs.select("doc_id", F.col(text).alias("text")), labels)
 
@@ -203,7 +199,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text") -> Da
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = KEEP_SCORE) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns, in one scan."""
+    """The documents that score at least ``least``, with all their columns, in one scan.
+
+    NULL and empty texts are scored as empty texts, repeated rows are judged
+    alike, and an empty table gives no rows.
+    """
     network = train(docs, labels)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

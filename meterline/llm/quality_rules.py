@@ -58,30 +58,22 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^ \x09-\x0D]"))
     marks = F.regexp_replace(body, f"[^{SYMBOLS}{SHOUTS}]+", "")
     staged = docs.withColumns({"_words": words_of(F.col(text)), "_lines": lines, "_marks": marks})
-    # Every window of three words as one number, its hash above and its
-    # position below, so that sorting brings equal windows side by side.  The
-    # position takes no more bits than the text needs; the hash has the rest.
-    staged = staged.withColumn("_hash_bits", -F.expr("shiftleft(1L, length(bin(size(_words))))"))
+    # Every window of three words as its hash and position; sorting brings equal windows side by side.
     staged = staged.withColumn(
         "_grams",
         F.sort_array(
             F.transform(
                 F.slice(F.col("_words"), 1, F.greatest(F.size("_words") - (WINDOW - 1), F.lit(0))),
-                lambda w, i: F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, WINDOW)))
-                .bitwiseAND(F.col("_hash_bits"))
-                .bitwiseOR(i.cast("long")),
+                lambda w, i: F.struct(F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, WINDOW))).alias("hash"), i.alias("at")),
             )
         ),
     )
-    same_as = lambda g, i: g.bitwiseXOR(F.get("_grams", i)).bitwiseAND(F.col("_hash_bits")) == 0
+    same_as = lambda g, i: g["hash"] == F.get("_grams", i)["hash"]
     staged = staged.withColumn("_followed", F.filter("_grams", lambda g, i: same_as(g, i + 1)))
     # Most texts repeat nothing; only the others need the second search.
-    twice = F.when(
-        F.size("_followed") > 0,
-        F.array_union("_followed", F.filter("_grams", lambda g, i: same_as(g, i - 1))),
-    ).otherwise(F.col("_followed"))
-    position = lambda g: g.bitwiseAND(F.bitwise_not(F.col("_hash_bits")))
-    staged = staged.withColumn("_twice", F.sort_array(F.transform(twice, position)))
+    either = F.filter("_grams", lambda g, i: same_as(g, i + 1) | same_as(g, i - 1))
+    twice = F.when(F.size("_followed") > 0, either).otherwise(F.col("_followed"))
+    staged = staged.withColumn("_twice", F.sort_array(F.transform(twice, lambda g: g["at"])))
     # A window adds its own words, less those that the next one covers as well.
     covered = F.aggregate(
         F.transform("_twice", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_twice", i + 1) - p, F.lit(WINDOW)))),
@@ -97,7 +89,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines").cast("long"),
         "n_shouts": F.length(F.translate("_marks", SYMBOLS, "")).cast("long"),
         "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long"),
-    }).drop("_words", "_lines", "_grams", "_followed", "_twice", "_hash_bits", "_marks")
+    }).drop("_words", "_lines", "_grams", "_followed", "_twice", "_marks")
     share = lambda part, whole: F.coalesce(F.try_divide(part, F.col(whole)), F.lit(0.0))
     return staged.withColumns({
         "repeat_ratio": share(F.col("n_repeat_words"), "n_words"),

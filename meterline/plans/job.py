@@ -6,7 +6,9 @@ Two ways to share the enriched trips between the five outputs:
 * ``reuse="table"`` (default): the partitioned ``trips_cleaned`` table is
   written first and the four reports read it back.  Each report then scans
   only the few Parquet columns it needs, nothing is held in executor memory,
-  and a lost executor costs a re-read of files, not a recomputation.
+  and a lost executor costs a re-read of files, not a recomputation.  The
+  hourly and daily reports share one scan: it stores counts and sums by date,
+  hour and zone, from which both are made.
 * ``reuse="cache"``: the enriched trips are persisted (memory, spilling to
   disk) and released in a ``finally`` block, even when a write fails.
 
@@ -22,20 +24,29 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.reports import daily_summary, driver_patterns, hourly_stats, zone_revenue
+from meterline.operators.reports import (
+    daily_summary_of_parts,
+    driver_patterns,
+    hour_zone_parts,
+    hourly_stats_of_parts,
+    zone_revenue,
+)
 from meterline.operators.trips import derive_trips
 from meterline.operators.zones import enrich_with_zones
 from meterline.schema import ENRICHED_SCHEMA
+from meterline.session import scratch_location
 from meterline.sources.releases import current_release, new_release
 from meterline.sources.sinks import read_table, write_partitioned, write_table
 from meterline.sources.trips import read_zones, scan_trip_files
 
 REPORTS = {
-    "hourly_stats": hourly_stats,
+    "hourly_stats": hourly_stats_of_parts,
     "zone_revenue": zone_revenue,
-    "daily_summary": daily_summary,
+    "daily_summary": daily_summary_of_parts,
     "driver_patterns": driver_patterns,
 }
+# Reports made from stored counts and sums by date, hour and zone; the others read the trips.
+FROM_PARTS = {"hourly_stats", "daily_summary"}
 TRIPS_TABLE = "trips_cleaned"
 TABLE_NAMES = [TRIPS_TABLE, *REPORTS]
 
@@ -67,10 +78,14 @@ def write_tables(
     counts: dict[str, int] = {}
 
     def write_reports(trips: DataFrame) -> None:
-        for name, report in reports.items():
-            write_table(report(trips), f"{root}/{name}", fmt=fmt)
-            # Counting a written Parquet table reads only the file footers.
-            counts[name] = spark.read.format(fmt).load(f"{root}/{name}").count()
+        with scratch_location(spark, "hour_zone_parts") as folder:
+            parts = hour_zone_parts(trips)
+            parts.write.parquet(folder)
+            parts = spark.read.schema(parts.schema).parquet(folder)
+            for name, report in reports.items():
+                write_table(report(parts if name in FROM_PARTS else trips), f"{root}/{name}", fmt=fmt)
+                # Counting a written Parquet table reads only the file footers.
+                counts[name] = spark.read.format(fmt).load(f"{root}/{name}").count()
 
     if reuse == "cache":
         enriched.persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators import reports
 from meterline.plans import runs
 from meterline.plans.job import TABLE_NAMES
 from support import normalise, sf_dir
@@ -58,6 +60,17 @@ def test_batch_job_is_repeatable_in_both_modes(spark):
     assert any(d.startswith("pickup_date=") for d in os.listdir(os.path.join(root, "trips_cleaned")))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_reports_equal_those_made_from_the_trips(spark, folder):
+    data, root = sf_dir(folder), tempfile.mkdtemp(prefix="job-reports-")
+    runs.run_batch_job_tables(spark, data, output_root=root)
+    trips = spark.read.parquet(f"{root}/trips_cleaned")
+    for name, report in (("hourly_stats", reports.hourly_stats), ("daily_summary", reports.daily_summary)):
+        stored, want = spark.read.parquet(f"{root}/{name}"), report(trips)
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in want.schema]
+        assert rows(stored) == rows(want)
+
+
 def test_quarantine_and_valid_rows_cover_the_input(spark):
     data = sf_dir("odd")
     loc = tempfile.mkdtemp(prefix="validation-")

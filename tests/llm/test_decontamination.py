@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from meterline.llm import decontamination as dc
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -61,3 +63,10 @@ def test_empty_tables(spark):
     asked = spark.createDataFrame([], "item_id long, text string")
     assert dc.contamination(docs, asked).count() == 0
     assert dc.contamination(spark.createDataFrame([(1, "a b")], docs.schema), asked).first().n_hit == 0
+
+
+def test_large_index_lies_in_small_files(spark):
+    docs = spark.range(10).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 900_000).alias("text"))
+    index = dc.index_documents(docs)
+    files = [r["count"] for r in index.groupBy("_metadata.file_path").count().collect()]
+    assert sum(files) == 10 and max(files) <= dc.SEGMENTS_PER_FILE

@@ -1,6 +1,6 @@
 """The feed's trips as a table by pickup date that stays fast to read.
 
-Every micro-batch appends a few small files to each date it has trips of.
+Every micro-batch appends a small file to each date it has trips of, or several if they are many.
 Compaction joins the files of a date into few.  Readers notice neither: every
 write goes to a folder of its own, and counts only once an empty file named
 after it exists, which is created in one step when the write is complete.
@@ -39,7 +39,7 @@ class TripsTable:
         self.spark, self.root, self.trips_per_file = spark, root.rstrip("/"), trips_per_file
 
     def append(self, trips: DataFrame, batch_id: int) -> None:
-        self._write(trips.select(*INGESTED_COLUMNS), self._name("batch", batch_id))
+        self._write(self._dealt_by_file(trips.select(*INGESTED_COLUMNS)), self._name("batch", batch_id))
 
     def read(self) -> DataFrame:
         """Every trip appended so far, once."""
@@ -84,7 +84,7 @@ class TripsTable:
         # One row for each date.
         placed = trips.join(F.broadcast(places), "pickup_date")
         file = F.col("first") + F.pmod(F.xxhash64("msg_id"), F.col("number")).cast("int")
-        return placed.withColumn("file", file).repartitionById(first, F.col("file")).select(*INGESTED_COLUMNS)
+        return placed.withColumn("file", file).repartitionById(max(first, 1), F.col("file")).select(*INGESTED_COLUMNS)
 
     def _name(self, kind: str, batch_id: int) -> str:
         return f"{kind}-{batch_id:012d}-{uuid.uuid4().hex}"

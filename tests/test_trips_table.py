@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.plans import runs
 from meterline.sources.trips import read_feed
 from meterline.streaming import feed
-from meterline.streaming.trips_table import TripsTable
+from meterline.streaming.trips_table import SCHEMA, TripsTable
 from support import normalise, sf_dir
 from test_streaming import chunk_glob, feed_chunks, lose_last_commit
 
@@ -61,3 +61,14 @@ def test_readers_notice_no_compaction(spark, feed_chunks):
     assert rows(table.read()) == want
     trips = {r.pickup_date: r["count"] for r in table.read().groupBy("pickup_date").count().collect()}
     assert {r.pickup_date: r.file_count for r in table.files_by_date().collect()} == {d: -(-n // 500) for d, n in trips.items()}
+
+
+def test_micro_batch_adds_one_file_to_a_date(spark):
+    table = TripsTable(spark, tempfile.mkdtemp(prefix="append-") + "/table")
+    values = {c: F.lit(None).cast(SCHEMA[c].dataType) for c in feed.INGESTED_COLUMNS}
+    values |= {"msg_id": F.col("id"), "pickup_date": F.date_add(F.lit("2023-01-01").cast("date"), F.pmod("id", F.lit(3)).cast("int"))}
+    trips = spark.range(0, 900, 1, 8).select(*[value.alias(name) for name, value in values.items()])
+    table.append(trips, 0)
+    assert [r.file_count for r in table.files_by_date().collect()] == [1, 1, 1]
+    table.append(trips.where("id < 0"), 1)
+    assert table.read().count() == 900

@@ -24,6 +24,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.functions.features import time_feature_columns
 from meterline.operators.reports import (
     daily_summary_of_parts,
     driver_patterns,
@@ -31,12 +32,12 @@ from meterline.operators.reports import (
     hourly_stats_of_parts,
     zone_revenue,
 )
-from meterline.operators.trips import derive_trips
+from meterline.operators.trips import clean_trips, derive_trips
 from meterline.operators.zones import enrich_with_zones
 from meterline.schema import ENRICHED_SCHEMA
 from meterline.session import scratch_location
 from meterline.sources.releases import current_release, new_release
-from meterline.sources.sinks import read_table, write_partitioned, write_table
+from meterline.sources.sinks import read_table, rebalanced, write_partitioned, write_table
 from meterline.sources.trips import read_zones, scan_trip_files
 
 REPORTS = {
@@ -58,7 +59,15 @@ def enriched_from_sources(
     zones_path: str,
 ) -> DataFrame:
     trips = scan_trip_files(spark, current=current, legacy=legacy)
-    return enrich_with_zones(derive_trips(trips), read_zones(spark, zones_path))
+    return enrich_with_zones(derive_trips(together_by_date(trips)), read_zones(spark, zones_path))
+
+
+def together_by_date(trips: DataFrame) -> DataFrame:
+    """Recorded trips regrouped by pickup date, for ``write_tables(..., by_date=True)``.
+
+    Metrics and zone names, derived afterwards, then need not be shuffled."""
+    date = {"pickup_date": time_feature_columns()["pickup_date"]}
+    return rebalanced(trips.transform(clean_trips).withColumns(date), list(date))
 
 
 def write_tables(
@@ -67,9 +76,12 @@ def write_tables(
     fmt: str = "parquet",
     reuse: str = "table",
     reports: Mapping[str, Callable[[DataFrame], DataFrame]] = REPORTS,
+    by_date: bool = False,
 ) -> dict[str, int]:
     """Write the enriched trips and the reports on them below ``output_root``;
-    returns the rows that each table holds."""
+    returns the rows that each table holds.
+
+    With ``by_date`` the trips lie together by pickup date already."""
     if reuse not in ("table", "cache"):
         raise ValueError("reuse must be 'table' or 'cache'")
     spark = enriched.sparkSession
@@ -90,7 +102,7 @@ def write_tables(
     if reuse == "cache":
         enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(enriched, trips_location, fmt=fmt)
+        write_partitioned(enriched, trips_location, fmt=fmt, rebalance=not by_date)
         written = read_table(spark, trips_location, ENRICHED_SCHEMA, fmt=fmt)
         counts[TRIPS_TABLE] = written.count()
         write_reports(enriched if reuse == "cache" else written)
@@ -118,9 +130,9 @@ def run_batch_job(
     """
     enriched = enriched_from_sources(spark, current, legacy, zones_path)
     if release:
-        counts = release_tables(enriched, output_root, fmt=fmt, reuse=reuse)
+        counts = release_tables(enriched, output_root, fmt=fmt, reuse=reuse, by_date=True)
     else:
-        counts = write_tables(enriched, output_root, fmt=fmt, reuse=reuse)
+        counts = write_tables(enriched, output_root, fmt=fmt, reuse=reuse, by_date=True)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )

@@ -4,7 +4,7 @@ strategies, and no join where zone names are not used."""
 import re
 
 from meterline.operators.zones import join_pickup_zone
-from meterline.plans import runs
+from meterline.plans import job, runs
 from support import normalise, sf_dir
 
 
@@ -48,3 +48,11 @@ def test_daily_window_runs_on_aggregated_rows(spark):
     window_at = text.index("Window")
     aggregate_at = text.index("HashAggregate")
     assert window_at < aggregate_at
+
+
+def test_trips_are_shuffled_before_zone_names_join(spark):
+    data = sf_dir("sf0.001")
+    enriched = job.enriched_from_sources(spark, [f"{data}/taxi_trips.parquet"], [], f"{data}/taxi_zones.parquet")
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert plan.rindex("Join LeftOuter") < plan.index("RebalancePartitions")

@@ -58,6 +58,24 @@ def test_links_are_those_of_plain_comparison(spark, monkeypatch, kind):
     assert sum(group[i] == group[k] for i, k in want) >= 0.9 * len(want)
 
 
+def test_crowded_band_is_not_compared_pair_by_pair(monkeypatch):
+    def one_by_one(*_):
+        raise AssertionError("compared one by one")
+
+    monkeypatch.setattr(fuzzy_lines._Line, "near", one_by_one)
+    # Counted in several steps.
+    monkeypatch.setattr(fuzzy_lines, "SHINGLES_AT_ONCE", 50)
+    rng = random.Random(4)
+    base, *others = made_up_lines("short", rng)[:20]
+    lines = [*{changed(rng, base) for _ in range(200)}, base, *others]
+    links = [(a.key, b.key) for a, b in fuzzy_lines.crowd_links(
+        [fuzzy_lines._Line(i, [], fuzzy_lines.shingle_hashes([line])[0]) for i, line in enumerate(lines)], 80
+    )]
+    # All changed lines hang together through the first, and the others stay alone.
+    assert len(links) == len(lines) - len(others) - 1
+    assert all(similarity(shingles(lines[a]), shingles(lines[b])) >= 0.8 for a, b in links)
+
+
 def test_kept_lines(spark):
     rng = random.Random(2)
     base = made_up_lines("short", rng)[:40]

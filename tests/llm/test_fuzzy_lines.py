@@ -5,7 +5,7 @@ import random
 import pytest
 
 from meterline.llm import fuzzy_lines
-from meterline.llm.fuzzy_lines import deduplicate_lines, near_lines, with_bands
+from meterline.llm.fuzzy_lines import deduplicate_lines, near_lines, with_bands, without_repeated_sets
 
 SCHEMA = "doc_id long, text string, line string, place int"
 
@@ -76,6 +76,13 @@ def test_crowded_band_is_not_compared_pair_by_pair(monkeypatch):
     assert all(similarity(shingles(lines[a]), shingles(lines[b])) >= 0.8 for a, b in links)
 
 
+def test_same_lines_in_several_bands_are_compared_once(spark):
+    bands = {(1, 50): [1, 2], (2, 40): [1, 2], (3, 30): [1, 2, 3], (4, 20): [2, 3], (5, 10): [1, 2, 3]}
+    rows = [(line, number, band) for (number, band), lines in bands.items() for line in lines]
+    left = without_repeated_sets(spark.createDataFrame(rows, "line_key long, number int, band long"))
+    assert sorted(map(tuple, left.collect())) == sorted(row for row in rows if row[1] not in (2, 5))
+
+
 def test_kept_lines(spark):
     rng = random.Random(2)
     base = made_up_lines("short", rng)[:40]

@@ -1,6 +1,7 @@
 """Stored token ids against direct encoding of the whole texts."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -26,6 +27,16 @@ def test_word_by_word_is_the_same_as_whole(text):
     assert np.frombuffer(encode(text), "<u2").tolist() == whole_ids(text)
 
 
+def test_remembered_words_leave_room():
+    encode = token_store.WordEncoder(PATH)
+    for start in range(0, 600_000, 20_000):
+        # Made-up words, no two alike.
+        encode(" ".join(f"w{n}" for n in range(start, start + 20_000)))
+    held = sys.getsizeof(encode.known) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in encode.known.items())
+    assert held < 50e6
+    assert np.frombuffer(encode("w7 w599999, new"), "<u2").tolist() == whole_ids("w7 w599999, new")
+
+
 def test_round_trip(spark, monkeypatch):
     monkeypatch.setattr(token_store, "DOCUMENTS_PER_PART", 10)
     monkeypatch.setattr(token_store, "BLOCK_TOKENS", 300)

@@ -5,6 +5,7 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -37,6 +38,25 @@ def test_remembered_words_leave_room():
     assert np.frombuffer(encode("w7 w599999, new"), "<u2").tolist() == whole_ids("w7 w599999, new")
 
 
+def test_batch_is_the_same_as_whole():
+    texts = ["Müller's İ! É= x≠ x. (a) b... c<|endoftext|>. <|ENDOFTEXT|> 中。 中. ½!", None, "", " \n", "müller's x. É= \U0001d400! ﬁ? ...", "x."]
+    encode = token_store.WordEncoder(PATH)
+    for some in (texts, texts[::-1], [None], []):
+        array = pa.array(["cut off", *some], pa.string())[1:]
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in encode.batch(array)] == [whole_ids(t) for t in some]
+
+
+def test_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 3)
+    encode, learned = token_store.WordEncoder(PATH), []
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda parts: learned.extend(parts) or learn(parts))
+    # Neither case, signs at the end nor a second text make a word new, whether or not it will be remembered.
+    encode.batch(pa.array(["One two, three! four", "one. TWO! Three, four, FOUR!"]))
+    assert sorted(learned) == sorted([b"one", b"", b"two", b",", b"three", b"!", b"four", b"."])
+    assert len(encode.known) == 3
+
+
 def test_round_trip(spark, monkeypatch):
     monkeypatch.setattr(token_store, "DOCUMENTS_PER_PART", 10)
     monkeypatch.setattr(token_store, "BLOCK_TOKENS", 300)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from meterline.llm import fuzzy_lines
@@ -76,6 +77,15 @@ def test_crowded_band_is_not_compared_pair_by_pair(monkeypatch):
     assert all(similarity(shingles(lines[a]), shingles(lines[b])) >= 0.8 for a, b in links)
 
 
+def test_two_lines_are_compared_as_sets():
+    dice = random.Random(5)
+    for _ in range(300):
+        x, y = ([dice.randrange(12) for _ in range(dice.randrange(1, 40))] for _ in range(2))
+        one, other = (fuzzy_lines._Line(0, [], np.array(hashes, np.uint64)) for hashes in (x, y))
+        assert one.shingles.tolist() == sorted(set(x))
+        assert one.near(other, 80) == (100 * len({*x} & {*y}) >= 80 * len({*x, *y}))
+
+
 def test_same_lines_in_several_bands_are_compared_once(spark):
     bands = {(1, 50): [1, 2], (2, 40): [1, 2], (3, 30): [1, 2, 3], (4, 20): [2, 3], (5, 10): [1, 2, 3]}
     rows = [(line, number, band) for (number, band), lines in bands.items() for line in lines]
